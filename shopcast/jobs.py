@@ -253,3 +253,155 @@ def grid_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(output_root(spark, tables_dir, "grid_rmse"), "metrics")
     sinks.write_metrics(metrics, out)
     return spark.read.schema("rmse DOUBLE, matched_rmse DOUBLE, rows BIGINT, matched BIGINT").json(out)
+
+
+# ---------------------------------------------------------------- model
+
+
+def _forecast(spark: SparkSession, tables_dir: str, until: str):
+    from shopcast.plans.pipeline import ForecastRun
+
+    return ForecastRun(spark, tables_dir, output_root(spark, tables_dir, "forecast")).run(until)
+
+
+def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit 50 boosted trees on the train features; validation rows with a price, scored unclipped."""
+    run = _forecast(spark, tables_dir, "train")
+    return spark.read.parquet(run.path("val_predictions")).select(
+        "shop_id", "item_id", "date_block_num", "item_cnt_month", "prediction"
+    )
+
+
+def training_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared training error after each of the trees."""
+    run = _forecast(spark, tables_dir, "train")
+    return spark.read.parquet(run.path("training_loss")).select("tree", "loss")
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the fitted model before saving beside those of the model loaded in a new session."""
+    from shopcast.plans import model as mdl
+
+    run = _forecast(spark, tables_dir, "train")
+    out = os.path.join(output_root(spark, tables_dir, "model_roundtrip"), "loaded")
+    other = spark.newSession()
+    loaded_model = mdl.load_model(other, run.path("model"))
+    val = other.read.parquet(run.path("features")).where(F.col("split") == "val").select(*FEATURE_COLUMNS)
+    mdl.predict(loaded_model, mdl.training_rows(val)).select(
+        *mdl.KEYS, F.col("prediction").alias("loaded")
+    ).write.mode("overwrite").parquet(out)
+    saved = spark.read.parquet(run.path("val_predictions")).select(*mdl.KEYS, F.col("prediction").alias("saved"))
+    return saved.join(spark.read.parquet(out), mdl.KEYS, "full").select(*mdl.KEYS, "saved", "loaded")
+
+
+def clipped_validation_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation rows with a price, scored by the trained model and clipped to [0, 20]."""
+    from shopcast.plans import model as mdl
+
+    run = _forecast(spark, tables_dir, "train")
+    model = mdl.load_model(spark, run.path("model"))
+    scored = mdl.predict(model, mdl.training_rows(run.features("val")), clip=True)
+    return scored.select(*mdl.KEYS, "item_cnt_month", "prediction")
+
+
+def evaluate_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid RMSE of the saved model over the validation month, written as metrics JSON."""
+    return _forecast(spark, tables_dir, "evaluate").metrics()
+
+
+def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split, features, training and evaluation as one restartable run."""
+    return _forecast(spark, tables_dir, "evaluate").metrics()
+
+
+def model_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100-tree model with a fresh seed: clipped forecasts per grid ID, metrics and submission CSV."""
+    from shopcast.plans import model as mdl
+    from shopcast.plans.pipeline import evaluate_scored
+
+    t = _tables(spark, tables_dir)
+    run = _forecast(spark, tables_dir, "features")
+    out = output_root(spark, tables_dir, "model_submission")
+    settings = mdl.BoostingSettings(trees=100).with_random_seed()
+    model = mdl.train(run.features("train"), settings)
+    scored = mdl.predict(model, run.features("val"), clip=True, missing_price_as_zero=True)
+    scored = scored.select("shop_id", "item_id", "item_cnt_month", "prediction")
+    scored.write.mode("overwrite").parquet(os.path.join(out, "scored"))
+    scored = spark.read.parquet(os.path.join(out, "scored"))
+    sinks.write_metrics(evaluate_scored(t.grid, scored), os.path.join(out, "metrics"))
+    per_id = grid_left_join_scored(t.grid, scored)
+    sinks.write_submission(per_id, os.path.join(out, "submission"))
+    return per_id.select("ID", "item_cnt_month", "actual")
+
+
+def grid_left_join_scored(grid: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per grid ID: forecast (0 when unmatched) and actual label (0 when unmatched)."""
+    joined = grid.select("ID", "shop_id", "item_id").join(scored, ["shop_id", "item_id"], "left")
+    return joined.select(
+        "ID",
+        F.coalesce("prediction", F.lit(0.0)).alias("item_cnt_month"),
+        F.coalesce("item_cnt_month", F.lit(0.0)).alias("actual"),
+    )
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+# Load time splitting the existing feature table from the new batch in the merge job.
+MERGE_CUTOFF = "2015-10-15 00:00:00"
+
+
+def incremental_features_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table of records loaded before the cutoff, then merged with the records loaded since."""
+    import datetime as dt
+
+    from shopcast.plans import incremental as inc
+
+    t = _tables(spark, tables_dir)
+    cutoff = dt.datetime.fromisoformat(MERGE_CUTOFF).replace(tzinfo=dt.timezone.utc)
+    info = _item_info(t.products, t.categories)
+    table = os.path.join(output_root(spark, tables_dir, "incremental_features_merge"), "table")
+    inc.build_store(t.sales.where(F.col("loaded_at") < F.lit(cutoff)), info, table)
+    inc.merge_batch(t.sales.where(F.col("loaded_at") >= F.lit(cutoff)), info, table, cutoff)
+    return inc.read_store(spark, table)
+
+
+def _feed(tables_dir: str) -> str:
+    return RetailTables.paths(tables_dir)["sales"]
+
+
+def stream_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest of the feed: the clean typed table once every record has arrived."""
+    from shopcast.streaming import ingest as sing
+
+    out = output_root(spark, tables_dir, "stream_ingest_sales")
+    sing.ingest_stream(spark, _feed(tables_dir), out)
+    return sing.read_clean(spark, out)
+
+
+def stream_split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming split of the feed into the train and validation folders."""
+    from shopcast.streaming import split as ssp
+
+    out = output_root(spark, tables_dir, "stream_split_sales")
+    ssp.split_stream(spark, _feed(tables_dir), out)
+    return ssp.read_split(spark, out, SPLIT_COLUMNS)
+
+
+def stream_monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly features kept current while the feed arrives."""
+    from shopcast.streaming import features as sft
+
+    t = _tables(spark, tables_dir)
+    out = output_root(spark, tables_dir, "stream_monthly_features")
+    sft.monthly_features_stream(spark, _feed(tables_dir), t.products, t.categories, out)
+    return sft.read_features(spark, out)
+
+
+def stream_last_value_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last-value forecast per grid ID kept current while the feed arrives."""
+    from shopcast.streaming import baseline as sbl
+
+    t = _tables(spark, tables_dir)
+    out = output_root(spark, tables_dir, "stream_last_value_baseline")
+    sbl.last_value_stream(spark, _feed(tables_dir), t.grid, out)
+    return sbl.read_forecast(spark, out)

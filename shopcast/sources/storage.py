@@ -73,3 +73,8 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -1,0 +1,62 @@
+"""Replacing the rows of some keys in a partitioned Parquet table.
+
+Only the partitions that hold updated keys are read and rewritten (dynamic
+partition overwrite); every other partition is left untouched on disk.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shopcast.session import shared_dir
+from shopcast.sources import storage
+
+
+def read_partitioned(spark, table_dir: str, schema: StructType) -> DataFrame:
+    """Read a partitioned table with declared types (partition values are typed from the schema)."""
+    return spark.read.schema(schema).parquet(table_dir)
+
+
+def upsert_partitions(
+    updates: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    partition_col: str,
+    schema: StructType,
+) -> list:
+    """Make ``updates`` the current rows of their keys in ``table_dir``.
+
+    ``updates`` carries absolute values (not deltas), so applying the same
+    updates twice leaves the same table. The updates are checkpointed once to
+    shared storage, so an expensive source (such as a stateful stream's
+    micro-batch) is computed once. The partitions touched are found with a
+    distinct over the partition column, which has one value per partition;
+    the merged rows of those partitions are checkpointed before the
+    overwrite, so the write never reads the files it replaces. Returns the
+    touched partition values.
+    """
+    spark = updates.sparkSession
+    shared_dir(spark)
+    cols = [f.name for f in schema.fields]
+    updates = updates.select(*cols).checkpoint(eager=True)
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return []
+    if storage.exists(spark, table_dir):
+        existing = read_partitioned(spark, table_dir, schema).where(F.col(partition_col).isin(touched))
+        kept = existing.join(updates.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(updates)
+    else:
+        merged = updates
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_dir)
+    )
+    return touched
