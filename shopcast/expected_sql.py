@@ -260,3 +260,9 @@ SELECT sqrt(avg(power(y - p, 2))) AS rmse,
        COUNT(*) AS rows, COUNT(*) FILTER (WHERE matched) AS matched
 FROM f
 """
+
+MODEL_INPUTS_SQL = f"""
+SELECT shop_id, item_id, date_block_num, date_year, date_month, item_price, item_category_id,
+       item_cnt_month AS label
+FROM ({BUILD_FEATURES_SQL}) WHERE split = 'train'
+"""

@@ -405,3 +405,12 @@ def stream_last_value_baseline(spark: SparkSession, tables_dir: str) -> DataFram
     out = output_root(spark, tables_dir, "stream_last_value_baseline")
     sbl.last_value_stream(spark, _feed(tables_dir), t.grid, out)
     return sbl.read_forecast(spark, out)
+
+
+def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric model features and label of the train feature rows; name columns dropped."""
+    from shopcast.plans import model as mdl
+
+    t = _tables(spark, tables_dir)
+    feats = ft.split_features(split_by_date(t.sales, TWO_WAY_SPLIT[:1]), t.products, t.categories)
+    return mdl.model_inputs(feats.drop("split"))

@@ -91,7 +91,8 @@ def merge_batch(sales: DataFrame, info: DataFrame, table_dir: str, batch_id: dt.
     take_new = F.col("n.units").isNotNull() & ~applied
 
     def add(c: str) -> F.Column:
-        return F.when(take_new, F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.col(f"n.{c}")).otherwise(F.col(f"o.{c}"))
+        both = F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))
+        return F.when(take_new, both).otherwise(F.col(f"o.{c}"))
 
     state = joined.select(
         *MONTH_KEYS,

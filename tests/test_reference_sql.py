@@ -37,6 +37,12 @@ CASES = {
     "grid_join_scored": X.GRID_JOIN_SCORED_SQL,
     "evaluation_frame": X.EVALUATION_FRAME_SQL,
     "grid_rmse": X.GRID_RMSE_SQL,
+    "model_inputs": X.MODEL_INPUTS_SQL,
+    "incremental_features_merge": X.MONTHLY_FEATURES_SQL,
+    "stream_ingest_sales": X.INGEST_SALES_SQL,
+    "stream_split_sales": X.SPLIT_SALES_SQL,
+    "stream_monthly_features": X.MONTHLY_FEATURES_SQL,
+    "stream_last_value_baseline": X.LAST_VALUE_BASELINE_SQL,
 }
 
 
