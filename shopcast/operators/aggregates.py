@@ -25,19 +25,24 @@ def monthly_rows(sales: DataFrame, day: Column | None = None, extra_keys: Sequen
     defaults to parsing the raw ``date`` text; typed inputs pass ``F.col("date")``.
     """
     d = sale_day("date") if day is None else day
-    year, month = date_parts(d)
-    return (
-        sales.where(F.col("shop_id").isNotNull() & (F.col("item_cnt_day") > 0))
-        .select(
-            *extra_keys,
-            "shop_id",
-            "item_id",
-            year.alias("date_year"),
-            month.alias("date_month"),
-            F.col("item_cnt_day"),
-            nan_to_null("item_price").alias("item_price"),
-        )
-        .where(F.col("date_year").isNotNull())
+    # The day is parsed once into its own column; year and month read that column.
+    typed = sales.where(F.col("shop_id").isNotNull() & (F.col("item_cnt_day") > 0)).select(
+        *extra_keys,
+        "shop_id",
+        "item_id",
+        d.alias("_day"),
+        F.col("item_cnt_day"),
+        nan_to_null("item_price").alias("item_price"),
+    )
+    year, month = date_parts("_day")
+    return typed.where(F.col("_day").isNotNull()).select(
+        *extra_keys,
+        "shop_id",
+        "item_id",
+        year.alias("date_year"),
+        month.alias("date_month"),
+        "item_cnt_day",
+        "item_price",
     )
 
 

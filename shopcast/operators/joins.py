@@ -37,9 +37,11 @@ def enrich_monthly(monthly: DataFrame, info: DataFrame) -> DataFrame:
     """Inner join of monthly rows to item info: sales of unknown items vanish.
 
     Aggregated rows join the dimension, never raw records, so the join side
-    grows with the number of shop-item-months rather than with the feed.
+    grows with the number of shop-item-months rather than with the feed. The
+    item side is broadcast when its row count is within the bound; beyond it
+    Spark plans a shuffle join (or a broadcast chosen from runtime sizes).
     """
-    return monthly.join(info, "item_id", "inner")
+    return monthly.join(broadcast_if_small(info), "item_id", "inner")
 
 
 def grid_left_join(grid: DataFrame, right: DataFrame, keys: tuple[str, ...] = ("shop_id", "item_id")) -> DataFrame:

@@ -93,7 +93,7 @@ def unmatched_monthly_groups(
     prods = products.select("item_id", "item_category_id", F.lit(True).alias("_known_item")).join(
         broadcast_if_small(cats), "item_category_id", "left"
     )
-    joined = roll.join(prods, "item_id", "left")
+    joined = roll.join(broadcast_if_small(prods), "item_id", "left")
     reason = (
         F.when(F.col("_known_item").isNull(), F.lit("unknown_item"))
         .when(F.col("item_category_id").isNull(), F.lit("null_category"))
