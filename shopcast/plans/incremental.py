@@ -73,7 +73,7 @@ def _finish(state: DataFrame, info: DataFrame, batch_id: dt.datetime | F.Column)
 
 def build_store(sales: DataFrame, info: DataFrame, table_dir: str, batch_id: dt.datetime = INITIAL_BATCH) -> None:
     """Write the stored feature table of ``sales`` from scratch, replacing any earlier table."""
-    rows = _finish(batch_totals(sales), info, batch_id)
+    rows = _finish(batch_totals(sales), info, batch_id).repartitionByRange("date_block_num", "shop_id", "item_id")
     rows.write.mode("overwrite").partitionBy("date_block_num").parquet(table_dir)
 
 

@@ -80,3 +80,25 @@ def write_table(df: DataFrame, out_dir: str, partition_by: Sequence[str] = ()) -
         writer = writer.partitionBy(*partition_by)
     writer.parquet(out_dir)
     return out_dir
+
+
+def write_csv_table(df: DataFrame, out_dir: str, null_value: str = "") -> str:
+    """CSV with a header that reads back unchanged through ``read_csv_table``.
+
+    Spaces around values are kept, quotes inside values are doubled, and
+    timestamps keep microseconds. Pass a ``null_value`` such as ``\\N`` to
+    keep empty strings apart from nulls.
+    """
+    from shopcast.sources.tables import CSV_TIMESTAMP_FORMAT
+
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .csv(out_dir)
+    )
+    return out_dir

@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopcast.sources.schemas import CATEGORIES_SCHEMA, GRID_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
@@ -16,18 +17,49 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+# Timestamp text in CSV files: ISO 8601 with microseconds and offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# File names of the four tables in the CSV layout.
+CSV_FILES = {
+    "sales": "sales_train.csv",
+    "products": "items.csv",
+    "categories": "item_categories.csv",
+    "grid": "test.csv",
+}
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: tuple[str, ...] = (),
+    null_value: str = "",
+) -> DataFrame:
     """CSV with a header, bound to ``schema`` by header name rather than position.
 
     Every column is read as text first, then cast, so a file whose columns come
-    in another order still lands in the right fields. Doubled quotes inside
-    quoted fields are read as one quote.
+    in another order still lands in the right fields; a value that does not
+    cast fails the read. Doubled quotes inside quoted fields are one quote,
+    quoted fields may span lines, and spaces around values are kept. Columns
+    named in ``optional`` may be absent and then read as null.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    raw = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", null_value)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .csv(path)
+    )
+    missing = [f.name for f in schema.fields if f.name not in raw.columns and f.name not in optional]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(
+        [
+            (raw[f.name] if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 @dataclass(frozen=True)
@@ -48,6 +80,23 @@ class RetailTables:
             "grid": os.path.join(folder, "forecast_grid.parquet"),
         }
 
+    @classmethod
+    def load_csv(
+        cls, spark: SparkSession, folder: str, files: dict[str, str] | None = None, null_value: str = ""
+    ) -> "RetailTables":
+        """The four tables from CSV files with headers (names as in ``CSV_FILES`` by default).
+
+        A sales file without ``loaded_at`` or ``date_block_num`` reads them as null.
+        """
+        names = {**CSV_FILES, **(files or {})}
+        p = {k: os.path.join(folder, v) for k, v in names.items()}
+        return cls(
+            sales=read_csv_table(spark, p["sales"], SALES_SCHEMA, ("loaded_at", "date_block_num"), null_value),
+            products=read_csv_table(spark, p["products"], PRODUCTS_SCHEMA, null_value=null_value),
+            categories=read_csv_table(spark, p["categories"], CATEGORIES_SCHEMA, null_value=null_value),
+            grid=read_csv_table(spark, p["grid"], GRID_SCHEMA, null_value=null_value),
+        )
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RetailTables":
         p = cls.paths(folder)

@@ -52,7 +52,9 @@ def upsert_partitions(
         merged = kept.unionByName(updates)
     else:
         merged = updates
-    merged = merged.checkpoint(eager=True)
+    # Range partitioning on (partition, keys) gives each task one or a few partition folders
+    # to write, instead of every task writing a small file into every touched folder.
+    merged = merged.repartitionByRange(partition_col, *keys).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

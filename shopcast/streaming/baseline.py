@@ -55,9 +55,8 @@ def last_value_stream(
     last_dir, forecast_dir = os.path.join(out_dir, "last_records"), os.path.join(out_dir, "forecast")
     grid = grid.select("ID", "shop_id", "item_id")
     if not storage.exists(spark, forecast_dir):
-        grid.select("ID", "item_id", F.lit(0.0).alias("item_cnt_month"), "shop_id").write.mode(
-            "overwrite"
-        ).partitionBy("shop_id").parquet(forecast_dir)
+        zeros = grid.select("ID", "item_id", F.lit(0.0).alias("item_cnt_month"), "shop_id")
+        zeros.repartitionByRange("shop_id", "ID").write.mode("overwrite").partitionBy("shop_id").parquet(forecast_dir)
 
     best = last_record_per_pair(last_month_candidates(sales_stream(spark, source, max_files_per_trigger), start, end))
 
@@ -70,9 +69,9 @@ def last_value_stream(
         forecast = rows.select(
             "ID", "item_id", clip(F.coalesce("item_cnt_day", F.lit(0.0))).alias("item_cnt_month"), "shop_id"
         )
-        forecast.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shop_id").parquet(
-            forecast_dir
-        )
+        forecast.repartitionByRange("shop_id", "ID").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("shop_id").parquet(forecast_dir)
 
     run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(merge), os.path.join(out_dir, "_checkpoint"))
 
