@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.functions.dates import date_parts, in_period, month_index, sale_day
+from shopcast.functions.values import clip
 from shopcast.operators.aggregates import sum_by_grid_id as _sum_by_grid_id
 from shopcast.operators.filters import (
     LAST_MONTH,
@@ -215,13 +216,19 @@ def last_value_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_grid_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Error of the last-value forecast against the October 2015 labels over the grid."""
+    """Error of the last-value forecast against the October 2015 labels over the grid.
+
+    The labels and the last records are both keyed by (shop_id, item_id), so
+    the grid joins them on the same partitioning: one pass over the grid.
+    """
     t = _tables(spark, tables_dir)
-    forecast = bl.last_value_forecast(t.grid, bl.last_records(t.sales))
     labels = validation_features(t).select("shop_id", "item_id", F.col("item_cnt_month").alias("actual"))
-    scored = t.grid.select("ID", "shop_id", "item_id").join(labels, ["shop_id", "item_id"], "left").join(forecast, "ID")
+    last = bl.last_records(t.sales).select("shop_id", "item_id", "item_cnt_day")
+    keys = ["shop_id", "item_id"]
+    scored = t.grid.select("ID", *keys).join(labels, keys, "left").join(last, keys, "left")
+    forecast = clip(F.coalesce(F.col("item_cnt_day"), F.lit(0.0)))
     return scored.agg(
-        F.sqrt(F.avg(F.pow(F.coalesce("actual", F.lit(0.0)) - F.col("item_cnt_month"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.coalesce("actual", F.lit(0.0)) - forecast, 2))).alias("rmse"),
         F.count(F.lit(1)).alias("rows"),
         F.count("actual").alias("matched"),
     )

@@ -11,14 +11,14 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+    """Mark a dimension table for broadcast only after counting at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown far past the bound; then no hint is given and Spark
-    plans a shuffle join.
+    The count is one pass with partial counts per task (no rows move to one
+    task), cheap for the dimension tables it is meant for. Above the bound no
+    hint is given and Spark plans a shuffle join, or a broadcast of its own
+    choosing from runtime sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def item_info(products: DataFrame, categories: DataFrame) -> DataFrame:
