@@ -35,12 +35,14 @@ from shopcast.plans import features as ft
 from shopcast.plans import ingest as ing
 from shopcast.session import output_root
 from shopcast.sources import sinks
-from shopcast.sources.schemas import FEATURE_COLUMNS, TYPED_SALES_SCHEMA
+from shopcast.sources.schemas import (
+    FEATURE_COLUMNS,
+    SPLIT_FEATURE_SCHEMA,
+    SPLIT_SALES_SCHEMA,
+    TYPED_SALES_SCHEMA,
+)
 from shopcast.sources.tables import RetailTables
 
-SPLIT_COLUMNS = ["split", "date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day", "loaded_at"]
-
-
 def _tables(spark: SparkSession, tables_dir: str) -> RetailTables:
     return RetailTables.load(spark, tables_dir)
 
@@ -113,7 +115,7 @@ def _split(spark: SparkSession, tables_dir: str, job: str, ranges) -> DataFrame:
     t = _tables(spark, tables_dir)
     out = os.path.join(output_root(spark, tables_dir, job), "sales")
     sinks.write_splits(split_by_date(t.sales, ranges), out)
-    return sinks.read_splits(spark, out, SPLIT_COLUMNS)
+    return sinks.read_splits(spark, out, SPLIT_SALES_SCHEMA)
 
 
 def split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +172,7 @@ def _build_features(spark: SparkSession, tables_dir: str, job: str, ranges, empt
     feats = ft.split_features(split_by_date(t.sales, ranges), t.products, t.categories)
     out = os.path.join(output_root(spark, tables_dir, job), "features")
     sinks.write_feature_tables(feats, out, empty_splits=empty_splits)
-    return sinks.read_splits(spark, out, ["split", *FEATURE_COLUMNS])
+    return sinks.read_splits(spark, out, SPLIT_FEATURE_SCHEMA)
 
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +295,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(output_root(spark, tables_dir, "model_roundtrip"), "loaded")
     other = spark.newSession()
     loaded_model = mdl.load_model(other, run.path("model"))
-    val = other.read.parquet(run.path("features")).where(F.col("split") == "val").select(*FEATURE_COLUMNS)
+    val = other.read.schema(SPLIT_FEATURE_SCHEMA).parquet(run.path("features"))
+    val = val.where(F.col("split") == "val").select(*FEATURE_COLUMNS)
     mdl.predict(loaded_model, mdl.training_rows(val)).select(
         *mdl.KEYS, F.col("prediction").alias("loaded")
     ).write.mode("overwrite").parquet(out)
@@ -391,7 +394,7 @@ def stream_split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = output_root(spark, tables_dir, "stream_split_sales")
     ssp.split_stream(spark, _feed(tables_dir), out)
-    return ssp.read_split(spark, out, SPLIT_COLUMNS)
+    return ssp.read_split(spark, out)
 
 
 def stream_monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:

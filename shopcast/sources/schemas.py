@@ -56,3 +56,23 @@ FEATURE_COLUMNS = [
     "item_category_id",
     "item_category_name",
 ]
+
+# Monthly feature table.
+FEATURE_SCHEMA = T.StructType(
+    [
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("date_block_num", T.IntegerType()),
+        T.StructField("item_cnt_month", T.DoubleType()),
+        T.StructField("date_year", T.IntegerType()),
+        T.StructField("date_month", T.IntegerType()),
+        T.StructField("item_price", T.DoubleType()),
+        T.StructField("item_name", T.StringType()),
+        T.StructField("item_category_id", T.LongType()),
+        T.StructField("item_category_name", T.StringType()),
+    ]
+)
+
+# Tables written per split carry the split name (a folder partition) first.
+SPLIT_SALES_SCHEMA = T.StructType([T.StructField("split", T.StringType())] + TYPED_SALES_SCHEMA.fields)
+SPLIT_FEATURE_SCHEMA = T.StructType([T.StructField("split", T.StringType())] + FEATURE_SCHEMA.fields)

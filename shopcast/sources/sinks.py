@@ -10,6 +10,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopcast.sources import storage
 
@@ -30,10 +31,9 @@ def write_splits(split_rows: DataFrame, out_dir: str, fmt: str = "parquet") -> s
     return out_dir
 
 
-def read_splits(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Read a split folder back with ``split`` as the first column."""
-    df = spark.read.parquet(out_dir)
-    return df.select("split", *[c for c in columns if c != "split"])
+def read_splits(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """Read a per-split folder back with its declared schema, ``split`` first (empty folders read as no rows)."""
+    return spark.read.schema(schema).parquet(out_dir).select(*[f.name for f in schema.fields])
 
 
 def write_feature_tables(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shopcast.plans.ingest import quarantined_sales, typed_sales
-from shopcast.sources.schemas import TYPED_SALES_SCHEMA
+from shopcast.sources.schemas import SALES_SCHEMA, TYPED_SALES_SCHEMA
 from shopcast.streaming.feed import run_until_caught_up, sales_stream
 
 
@@ -38,9 +39,11 @@ def ingest_stream(
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(os.path.join(out_dir, "clean"))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in TYPED_SALES_SCHEMA.fields])
+    """The clean table: every batch folder, with its declared types."""
+    df = spark.read.schema(TYPED_SALES_SCHEMA).parquet(os.path.join(out_dir, "clean"))
+    return df.select(*[f.name for f in TYPED_SALES_SCHEMA.fields])
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "quarantine")).drop("batch_id")
+    schema = T.StructType(SALES_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, "quarantine")).select(*schema.fieldNames())

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators.filters import TWO_WAY_SPLIT, split_by_date
+from shopcast.sources.schemas import SPLIT_SALES_SCHEMA
 from shopcast.streaming.feed import run_until_caught_up, sales_stream
 
 
@@ -28,6 +29,6 @@ def split_stream(
     run_until_caught_up(writer, os.path.join(out_dir, "_checkpoint"), os.path.join(out_dir, "data"))
 
 
-def read_split(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> DataFrame:
-    df = spark.read.parquet(os.path.join(out_dir, "data"))
-    return df.select("split", *[c for c in columns if c != "split"])
+def read_split(spark: SparkSession, out_dir: str) -> DataFrame:
+    df = spark.read.schema(SPLIT_SALES_SCHEMA).parquet(os.path.join(out_dir, "data"))
+    return df.select(*[f.name for f in SPLIT_SALES_SCHEMA.fields])

@@ -71,8 +71,7 @@ def test_split_stream_with_restart(spark, tables, cuts, scratch):
     ssp.split_stream(spark, landing, out, max_files_per_trigger=1)
     _land(spark, tables, cuts, landing, range(3, PARTS))
     ssp.split_stream(spark, landing, out, max_files_per_trigger=1)
-    cols = ["split", "date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day", "loaded_at"]
-    assert _multiset(ssp.read_split(spark, out, cols)) == _multiset(split_by_date(tables.sales, TWO_WAY_SPLIT))
+    assert _multiset(ssp.read_split(spark, out)) == _multiset(split_by_date(tables.sales, TWO_WAY_SPLIT))
 
 
 def test_feature_stream_with_late_rows(spark, tables, cuts, scratch):
