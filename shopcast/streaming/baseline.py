@@ -14,7 +14,7 @@ from shopcast.operators.latest import last_record_per_pair
 from shopcast.plans.baseline import last_month_candidates
 from shopcast.sources import storage
 from shopcast.sources.upsert import read_partitioned, upsert_partitions
-from shopcast.streaming.feed import run_until_caught_up, sales_stream
+from shopcast.streaming.feed import prefer_rocksdb_state, run_until_caught_up, sales_stream
 
 LAST_RECORD_SCHEMA = T.StructType(
     [
@@ -52,6 +52,7 @@ def last_value_stream(
     upserts the changed pairs, then rewrites the forecast of the shops they
     belong to from the grid and the stored last records.
     """
+    prefer_rocksdb_state(spark)
     last_dir, forecast_dir = os.path.join(out_dir, "last_records"), os.path.join(out_dir, "forecast")
     grid = grid.select("ID", "shop_id", "item_id")
     if not storage.exists(spark, forecast_dir):

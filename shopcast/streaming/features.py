@@ -14,7 +14,7 @@ from shopcast.operators.aggregates import MONTH_KEYS, monthly_rows
 from shopcast.operators.joins import enrich_monthly, item_info
 from shopcast.sources.schemas import FEATURE_COLUMNS
 from shopcast.sources.upsert import read_partitioned, upsert_partitions
-from shopcast.streaming.feed import run_until_caught_up, sales_stream
+from shopcast.streaming.feed import prefer_rocksdb_state, run_until_caught_up, sales_stream
 
 FEATURE_SCHEMA = T.StructType(
     [
@@ -48,6 +48,7 @@ def monthly_features_stream(
     upserted into the month partitions they belong to, leaving other months
     untouched. Totals are absolute, so a replayed batch rewrites the same values.
     """
+    prefer_rocksdb_state(spark)
     info = item_info(products, categories)
     rows = monthly_rows(sales_stream(spark, source, max_files_per_trigger))
     totals = rows.groupBy("shop_id", "item_id", "date_year", "date_month").agg(
