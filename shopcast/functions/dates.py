@@ -50,6 +50,23 @@ def in_period(day: str | Column, start: str | dt.date, end: str | dt.date) -> Co
     return d.isNotNull() & (d >= _as_date(start)) & (d < _as_date(end))
 
 
+def _iso(value: str | dt.date) -> str:
+    return value.isoformat() if isinstance(value, dt.date) else dt.date.fromisoformat(value).isoformat()
+
+
+def text_in_period(text: str | Column, start: str | dt.date, end: str | dt.date) -> Column:
+    """``start <= day < end`` decided on the trimmed date text, without parsing it.
+
+    A text that is a valid day reads ``YYYY-MM-DD``, and such texts sort as
+    their days do, so for valid days this equals ``in_period`` on the parsed
+    day. Invalid texts may pass; callers keep only rows whose day parses.
+    Filters written this way stay cheap when Spark pushes them below the
+    projection that parses the day.
+    """
+    t = F.trim(_col(text))
+    return (t >= F.lit(_iso(start))) & (t < F.lit(_iso(end)))
+
+
 def daily_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date, name: str = "day") -> DataFrame:
     """One row per day of ``[start, end)``; no rows when the range is empty."""
     s, e = _as_date(start), _as_date(end)

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import date_parts, in_period, month_index, sale_day
+from shopcast.functions.dates import date_parts, in_period, month_index, sale_day, text_in_period
 from shopcast.functions.values import clip
 from shopcast.operators.aggregates import sum_by_grid_id as _sum_by_grid_id
 from shopcast.operators.filters import (
@@ -87,15 +87,16 @@ def filter_non_negative_sales(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def october_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of October 2015, flagged ``is_last_month``."""
-    s = _tables(spark, tables_dir).sales
+    s = _tables(spark, tables_dir).sales.where(text_in_period("date", *LAST_MONTH))
     typed = s.select(sale_day("date").alias("date"), "shop_id", "item_id", "item_price", "item_cnt_day")
     return flag_period(typed, *LAST_MONTH, flag="is_last_month")
 
 
 def october_sale_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale days of October 2015 records; other days masked to null and dropped."""
-    s = _tables(spark, tables_dir).sales.select(sale_day("date").alias("date"))
-    return mask_and_drop(s, "date", in_period("date", *LAST_MONTH))
+    s = _tables(spark, tables_dir).sales.where(text_in_period("date", *LAST_MONTH))
+    days = s.select(sale_day("date").alias("date"))
+    return mask_and_drop(days, "date", in_period("date", *LAST_MONTH))
 
 
 def daily_month_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import in_period, sale_day
+from shopcast.functions.dates import in_period, sale_day, text_in_period
 from shopcast.functions.values import nan_to_null
 
 # Default two-way split: train [2000-01-01, 2015-10-01), validation [2015-10-01, 2015-11-01).
@@ -56,11 +56,16 @@ def with_sale_day(sales: DataFrame, text_col: str = "date", out_col: str = "date
     return sales.withColumn(out_col, sale_day(text_col))
 
 
-def split_label(day: Column, ranges: Sequence[tuple[str, str, str]]) -> Column:
-    """Name of the first half-open range holding ``day``, else null."""
+def split_label(day: Column, ranges: Sequence[tuple[str, str, str]], on_text: bool = False) -> Column:
+    """Name of the first half-open range holding ``day``, else null.
+
+    With ``on_text`` the ranges are tested on the trimmed date text (see
+    ``text_in_period``), which is exact for rows whose text parses as a day.
+    """
+    test = text_in_period if on_text else in_period
     expr = None
     for name, start, end in ranges:
-        cond = in_period(day, start, end)
+        cond = test(day, start, end)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 
@@ -68,19 +73,21 @@ def split_label(day: Column, ranges: Sequence[tuple[str, str, str]]) -> Column:
 def split_by_date(
     sales: DataFrame,
     ranges: Sequence[tuple[str, str, str]] = TWO_WAY_SPLIT,
-    midnight_only: bool = False,
 ) -> DataFrame:
     """Label each sale record with its date split and drop rows in no split.
 
     Output: ``split``, then the sales columns with ``date`` typed as a day and
     NaN prices turned into null. One scan, one CASE expression, no shuffle.
-    ``midnight_only`` is for feeds whose date text carries a time of day:
-    such rows then belong to no split, as with a calendar of midnights.
+    The split is decided on the date text and the text is parsed once; only
+    rows whose text is a real day are kept, so the result is as if the parsed
+    day had been tested.
     """
-    typed = sales.withColumn("_day", sale_day("date"))
-    if midnight_only:
-        typed = typed.withColumn("_day", F.when(F.trim("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("_day")))
-    labelled = typed.withColumn("split", split_label(F.col("_day"), ranges)).where(F.col("split").isNotNull())
+    labelled = (
+        sales.withColumn("split", split_label(F.col("date"), ranges, on_text=True))
+        .where(F.col("split").isNotNull())
+        .withColumn("_day", sale_day("date"))
+        .where(F.col("_day").isNotNull())
+    )
     cols = ["split", F.col("_day").alias("date")]
     for c in sales.columns:
         if c == "date":
