@@ -266,3 +266,17 @@ SELECT shop_id, item_id, date_block_num, date_year, date_month, item_price, item
        item_cnt_month AS label
 FROM ({BUILD_FEATURES_SQL}) WHERE split = 'train'
 """
+
+DAILY_SALES_CALENDAR_SQL = f"""
+WITH {_SALES_WITH_DAY},
+cal AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2000-01-01', DATE '2015-10-31', INTERVAL 1 DAY) t(d)),
+per_day AS (
+  SELECT day, COUNT(*) AS records, SUM(CASE WHEN item_cnt_day > 0 THEN item_cnt_day ELSE 0.0 END) AS units
+  FROM s WHERE day IS NOT NULL GROUP BY day
+)
+SELECT cal.day,
+       CASE WHEN cal.day < DATE '2015-10-01' THEN 'train' ELSE 'val' END AS split,
+       CAST(COALESCE(per_day.records, 0) AS BIGINT) AS records,
+       COALESCE(per_day.units, 0.0) AS units
+FROM cal LEFT JOIN per_day ON cal.day = per_day.day
+"""

@@ -132,6 +132,11 @@ def split_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 
+def daily_sales_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of the train and validation ranges with its records and gross units (zeros when none)."""
+    return ft.sales_calendar(_tables(spark, tables_dir).sales, spark, TWO_WAY_SPLIT)
+
+
 def item_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return _item_info(t.products, t.categories)

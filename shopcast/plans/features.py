@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import BASE_YEAR
+from shopcast.functions.dates import BASE_YEAR, sale_day
 from shopcast.operators.aggregates import MONTH_KEYS, monthly_label, monthly_rollup, monthly_rows
 from shopcast.operators.joins import broadcast_if_small, enrich_monthly, item_info
 from shopcast.sources.schemas import FEATURE_COLUMNS
@@ -101,3 +101,36 @@ def unmatched_monthly_groups(
     )
     return joined.select(*MONTH_KEYS, reason.alias("reason"), "units").where(F.col("reason").isNotNull())
 
+
+
+def sales_calendar(
+    sales: DataFrame, spark, ranges: Sequence[tuple[str, str, str]], day: Column | None = None
+) -> DataFrame:
+    """One row per calendar day of the split ranges: split, records and gross units of that day.
+
+    Days without records appear with zeros. The calendar has one row per day
+    of the ranges (bounded by the dates, not by the data); the feed is rolled
+    up per day first, so the join sees one row per day on both sides.
+    """
+    from shopcast.functions.dates import daily_calendar
+    from shopcast.operators.filters import split_label
+
+    d = sale_day("date") if day is None else day
+    start, end = min(r[1] for r in ranges), max(r[2] for r in ranges)
+    days = daily_calendar(spark, start, end).withColumn("split", split_label(F.col("day"), ranges))
+    per_day = (
+        sales.select(d.alias("day"), "item_cnt_day")
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.sum(F.when(F.col("item_cnt_day") > 0, F.col("item_cnt_day")).otherwise(F.lit(0.0))).alias("units"),
+        )
+    )
+    joined = days.where(F.col("split").isNotNull()).join(per_day, "day", "left")
+    return joined.select(
+        "day",
+        "split",
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.coalesce("units", F.lit(0.0)).alias("units"),
+    )

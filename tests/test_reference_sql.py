@@ -10,6 +10,7 @@ from tests.compare import assert_same
 
 CASES = {
     "item_info": X.ITEM_INFO_SQL,
+    "daily_sales_calendar": X.DAILY_SALES_CALENDAR_SQL,
     "monthly_features": X.MONTHLY_FEATURES_SQL,
     "sorted_monthly_features": X.SORTED_MONTHLY_FEATURES_SQL,
     "monthly_units": X.MONTHLY_UNITS_SQL,
