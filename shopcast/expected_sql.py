@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result can be stated in plain SQL.
+"""Expected results of the jobs whose output plain SQL can state.
 
 Each constant computes, over views named ``daily_sales``, ``products``,
 ``product_categories`` and ``forecast_grid``, what the job of the same name

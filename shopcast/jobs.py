@@ -60,7 +60,7 @@ def ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key and reference checks of products, categories and grid, written as a report."""
+    """Key and foreign-key checks of products, categories and grid, written as a report."""
     t = _tables(spark, tables_dir)
     out = os.path.join(output_root(spark, tables_dir, "ingest_dimensions"), "report")
     sinks.write_table(ing.dimension_checks(t.products, t.categories, t.grid).coalesce(1), out)

@@ -49,9 +49,9 @@ def _count_row(table: str, check: str, bad: DataFrame) -> DataFrame:
 
 
 def dimension_checks(products: DataFrame, categories: DataFrame, grid: DataFrame) -> DataFrame:
-    """Key and reference checks of the dimension tables: always eight rows.
+    """Key and foreign-key checks of the dimension tables: always eight rows.
 
-    Duplicates are found with grouped counts (combined map-side), references
+    Duplicates are found with grouped counts (combined map-side), foreign keys
     with anti joins; nothing is collected to the driver.
     """
     def dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:

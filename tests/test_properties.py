@@ -14,6 +14,7 @@ from shopcast import jobs
 from tests.compare import assert_same
 from tests.fixtures import write_tables
 
+# Made-up feeds: dirty dates, missing and NaN prices, returns, null shops, unknown items.
 DATES = st.one_of(
     st.none(),
     st.sampled_from(["", "n/a", "2015-02-30", "31.10.2015", " 2015-10-05 ", "2015-10-31", "2015-11-01", "1999-12-31"]),
