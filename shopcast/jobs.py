@@ -9,6 +9,7 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,10 @@ from shopcast.operators.ordering import with_position
 from shopcast.plans import baseline as bl
 from shopcast.plans import evaluation as ev
 from shopcast.plans import features as ft
+from shopcast.plans import incremental as inc
 from shopcast.plans import ingest as ing
+from shopcast.plans import model as mdl
+from shopcast.plans.pipeline import ForecastRun, evaluate_scored
 from shopcast.session import output_root
 from shopcast.sources import sinks
 from shopcast.sources.schemas import (
@@ -42,6 +46,10 @@ from shopcast.sources.schemas import (
     TYPED_SALES_SCHEMA,
 )
 from shopcast.sources.tables import RetailTables
+from shopcast.streaming import baseline as sbl
+from shopcast.streaming import features as sft
+from shopcast.streaming import ingest as sing
+from shopcast.streaming import split as ssp
 
 def _tables(spark: SparkSession, tables_dir: str) -> RetailTables:
     return RetailTables.load(spark, tables_dir)
@@ -274,8 +282,6 @@ def grid_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, tables_dir: str, until: str):
-    from shopcast.plans.pipeline import ForecastRun
-
     return ForecastRun(spark, tables_dir, output_root(spark, tables_dir, "forecast")).run(until)
 
 
@@ -295,8 +301,6 @@ def training_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the fitted model before saving beside those of the model loaded in a new session."""
-    from shopcast.plans import model as mdl
-
     run = _forecast(spark, tables_dir, "train")
     out = os.path.join(output_root(spark, tables_dir, "model_roundtrip"), "loaded")
     other = spark.newSession()
@@ -312,8 +316,6 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clipped_validation_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation rows with a price, scored by the trained model and clipped to [0, 20]."""
-    from shopcast.plans import model as mdl
-
     run = _forecast(spark, tables_dir, "train")
     model = mdl.load_model(spark, run.path("model"))
     scored = mdl.predict(model, mdl.training_rows(run.features("val")), clip=True)
@@ -332,9 +334,6 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100-tree model with a fresh seed: clipped forecasts per grid ID, metrics and submission CSV."""
-    from shopcast.plans import model as mdl
-    from shopcast.plans.pipeline import evaluate_scored
-
     t = _tables(spark, tables_dir)
     run = _forecast(spark, tables_dir, "features")
     out = output_root(spark, tables_dir, "model_submission")
@@ -368,10 +367,6 @@ MERGE_CUTOFF = "2015-10-15 00:00:00"
 
 def incremental_features_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table of records loaded before the cutoff, then merged with the records loaded since."""
-    import datetime as dt
-
-    from shopcast.plans import incremental as inc
-
     t = _tables(spark, tables_dir)
     cutoff = dt.datetime.fromisoformat(MERGE_CUTOFF).replace(tzinfo=dt.timezone.utc)
     info = _item_info(t.products, t.categories)
@@ -387,8 +382,6 @@ def _feed(tables_dir: str) -> str:
 
 def stream_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest of the feed: the clean typed table once every record has arrived."""
-    from shopcast.streaming import ingest as sing
-
     out = output_root(spark, tables_dir, "stream_ingest_sales")
     sing.ingest_stream(spark, _feed(tables_dir), out)
     return sing.read_clean(spark, out)
@@ -396,8 +389,6 @@ def stream_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming split of the feed into the train and validation folders."""
-    from shopcast.streaming import split as ssp
-
     out = output_root(spark, tables_dir, "stream_split_sales")
     ssp.split_stream(spark, _feed(tables_dir), out)
     return ssp.read_split(spark, out)
@@ -405,8 +396,6 @@ def stream_split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly features kept current while the feed arrives."""
-    from shopcast.streaming import features as sft
-
     t = _tables(spark, tables_dir)
     out = output_root(spark, tables_dir, "stream_monthly_features")
     sft.monthly_features_stream(spark, _feed(tables_dir), t.products, t.categories, out)
@@ -415,8 +404,6 @@ def stream_monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_last_value_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-value forecast per grid ID kept current while the feed arrives."""
-    from shopcast.streaming import baseline as sbl
-
     t = _tables(spark, tables_dir)
     out = output_root(spark, tables_dir, "stream_last_value_baseline")
     sbl.last_value_stream(spark, _feed(tables_dir), t.grid, out)
@@ -425,8 +412,6 @@ def stream_last_value_baseline(spark: SparkSession, tables_dir: str) -> DataFram
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric model features and label of the train feature rows; name columns dropped."""
-    from shopcast.plans import model as mdl
-
     t = _tables(spark, tables_dir)
     feats = ft.split_features(split_by_date(t.sales, TWO_WAY_SPLIT[:1]), t.products, t.categories)
     return mdl.model_inputs(feats.drop("split"))

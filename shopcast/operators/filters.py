@@ -51,11 +51,6 @@ def mask_and_drop(df: DataFrame, column: str, keep_when: Column) -> DataFrame:
     return df.select(F.when(keep_when, F.col(column)).alias(column)).dropna()
 
 
-def with_sale_day(sales: DataFrame, text_col: str = "date", out_col: str = "date") -> DataFrame:
-    """Replace the date text by its calendar day (null when it is not a valid day)."""
-    return sales.withColumn(out_col, sale_day(text_col))
-
-
 def split_label(day: Column, ranges: Sequence[tuple[str, str, str]], on_text: bool = False) -> Column:
     """Name of the first half-open range holding ``day``, else null.
 
