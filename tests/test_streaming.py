@@ -100,3 +100,31 @@ def test_baseline_stream_any_order(spark, tables, cuts, scratch):
     sbl.last_value_stream(spark, landing, tables.grid, out, max_files_per_trigger=1)
     want = bl.last_value_forecast(tables.grid, bl.last_records(tables.sales))
     assert _multiset(sbl.read_forecast(spark, out)) == _multiset(want)
+
+
+def _drop_last_commit(checkpoint: str) -> int:
+    """Forget that the last micro-batch finished, as after a stop between its write and its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batches_write_nothing_twice(spark, tables, cuts, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, tables, cuts, landing, range(0, PARTS))
+    ing_out, feat_out = os.path.join(scratch, "ingest"), os.path.join(scratch, "features")
+    sing.ingest_stream(spark, landing, ing_out, max_files_per_trigger=1)
+    sft.monthly_features_stream(spark, landing, tables.products, tables.categories, feat_out, max_files_per_trigger=1)
+    clean_before = _multiset(sing.read_clean(spark, ing_out))
+    feats_before = _multiset(sft.read_features(spark, feat_out))
+    assert _drop_last_commit(os.path.join(ing_out, "_checkpoint")) == PARTS - 1
+    assert _drop_last_commit(os.path.join(feat_out, "_checkpoint")) == PARTS - 1
+    sing.ingest_stream(spark, landing, ing_out, max_files_per_trigger=1)
+    sft.monthly_features_stream(spark, landing, tables.products, tables.categories, feat_out, max_files_per_trigger=1)
+    assert _multiset(sing.read_clean(spark, ing_out)) == clean_before
+    assert _multiset(sft.read_features(spark, feat_out)) == feats_before
+    assert os.path.exists(os.path.join(ing_out, "_checkpoint", "commits", str(PARTS - 1)))
