@@ -17,14 +17,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sale_day(text: str | Column = "date", fmt: str = DAY_FORMAT) -> Column:
+def sale_day(text: str | Column = "date", fmt: str | tuple[str, ...] = DAY_FORMAT) -> Column:
     """Calendar day of a date text, or null.
 
     The text is trimmed of spaces and must match ``fmt`` exactly and name a
     real day: ``2015-02-30``, ``31.10.2015``, ``2015/10/31`` and junk give null
-    instead of failing the job.
+    instead of failing the job. A tuple of formats is tried in order and the
+    first that parses wins, for feeds that mix layouts.
     """
-    return F.try_to_date(F.trim(_col(text)), fmt)
+    t = F.trim(_col(text))
+    if isinstance(fmt, str):
+        return F.try_to_date(t, fmt)
+    return F.coalesce(*[F.try_to_date(t, f) for f in fmt])
 
 
 def date_parts(day: str | Column) -> tuple[Column, Column]:

@@ -63,3 +63,10 @@ def test_daily_calendar(spark):
     assert daily_calendar(spark, "2015-11-01", "2015-10-01").count() == 0
     leap = daily_calendar(spark, "2016-02-01", "2016-03-01").agg(F.count("*")).first()[0]
     assert leap == 29
+
+
+def test_sale_day_with_several_formats(spark):
+    df = spark.createDataFrame([("2015-10-31",), ("31.10.2015",), ("2015/10/31",), ("10/31/2015",)], "date string")
+    fmts = ("yyyy-MM-dd", "dd.MM.yyyy", "yyyy/MM/dd")
+    got = [r[0] for r in df.select(sale_day("date", fmts)).collect()]
+    assert got == [dt.date(2015, 10, 31)] * 3 + [None]
