@@ -46,15 +46,15 @@ def upsert_partitions(
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return []
+    # Range partitioning on (partition, keys) gives each task one or a few partition folders
+    # to write, instead of every task writing a small file into every touched folder.
     if storage.exists(spark, table_dir):
         existing = read_partitioned(spark, table_dir, schema).where(F.col(partition_col).isin(touched))
         kept = existing.join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates)
+        # Materialized before the overwrite, so the write never reads the files it replaces.
+        merged = kept.unionByName(updates).repartitionByRange(partition_col, *keys).checkpoint(eager=True)
     else:
-        merged = updates
-    # Range partitioning on (partition, keys) gives each task one or a few partition folders
-    # to write, instead of every task writing a small file into every touched folder.
-    merged = merged.repartitionByRange(partition_col, *keys).checkpoint(eager=True)
+        merged = updates.repartitionByRange(partition_col, *keys)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
