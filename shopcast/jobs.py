@@ -51,6 +51,7 @@ from shopcast.streaming import features as sft
 from shopcast.streaming import ingest as sing
 from shopcast.streaming import split as ssp
 
+
 def _tables(spark: SparkSession, tables_dir: str) -> RetailTables:
     return RetailTables.load(spark, tables_dir)
 
@@ -86,10 +87,12 @@ def parse_sale_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_positive_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a positive count: what the monthly totals are built from."""
     return _filter_positive(_tables(spark, tables_dir).sales)
 
 
 def filter_non_negative_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records without returns, zero counts kept: what the last-value baseline looks at."""
     return _filter_non_negative(_tables(spark, tables_dir).sales)
 
 
@@ -146,11 +149,13 @@ def daily_sales_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with their category; products whose category is missing or unknown are dropped."""
     t = _tables(spark, tables_dir)
     return _item_info(t.products, t.categories)
 
 
 def monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly feature table over every record with a valid day (the flagship job)."""
     t = _tables(spark, tables_dir)
     return ft.monthly_features(t.sales, t.products, t.categories)
 
@@ -161,22 +166,27 @@ def sorted_monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross units and record count per shop, item and month, before clipping and joins."""
     return ft.monthly_units(_tables(spark, tables_dir).sales)
 
 
 def monthly_mean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean price per shop, item and month, missing prices skipped."""
     return ft.monthly_mean_price(_tables(spark, tables_dir).sales)
 
 
 def monthly_first_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar year and month of each shop-item-month group."""
     return ft.monthly_first_value(_tables(spark, tables_dir).sales)
 
 
 def clipped_monthly_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly units beside the same total clipped to the label range [0, 20]."""
     return ft.clipped_monthly_units(_tables(spark, tables_dir).sales)
 
 
 def unmatched_monthly_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly groups lost in the item and category join, with the reason, so lost sales are visible."""
     t = _tables(spark, tables_dir)
     return ft.unmatched_monthly_groups(t.sales, t.products, t.categories)
 
@@ -209,10 +219,12 @@ def validation_features(t: RetailTables) -> DataFrame:
 
 
 def last_record_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest non-return record of each shop-item pair in October 2015."""
     return bl.last_records(_tables(spark, tables_dir).sales)
 
 
 def grid_last_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grid ID with its pair's last October 2015 record, or nulls."""
     t = _tables(spark, tables_dir)
     return bl.grid_last_record(t.grid, bl.last_records(t.sales))
 
@@ -265,6 +277,7 @@ def grid_join_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluation_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grid row with its scored validation row, unmatched labels and predictions as 0, period stamped."""
     t = _tables(spark, tables_dir)
     return ev.evaluation_frame(t.grid, _standin_scored(t))
 
