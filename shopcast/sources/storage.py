@@ -58,20 +58,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the files under ``paths``: names, sizes and modification times."""
+    """Digest of the files under ``paths``: names, sizes and modification times.
+
+    The listing is read as a DataFrame of file metadata (``binaryFile`` without
+    its content column, so no file is opened) and folded into one row by an
+    order-free aggregate, so a folder of a million files costs one small job,
+    not a loop on the driver.
+    """
+    from pyspark.sql import functions as F
+
     h = hashlib.sha256()
     for path in sorted(paths):
-        fs, p = _fs_and_path(spark, path)
-        if not fs.exists(p):
+        if not exists(spark, path):
             h.update(f"{path}:missing".encode())
             continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+        row = files.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("digest"),
+            F.sum("length").alias("bytes"),
+            F.max("modificationTime").alias("latest"),
+        ).first()
+        h.update(f"{path}:{row['n']}:{row['digest']}:{row['bytes']}:{row['latest']}".encode())
     return h.hexdigest()
 
 
