@@ -95,3 +95,11 @@ def test_results_survive_repartitioning(spark, small_dir):
     base = rounded(ft.monthly_features(t.sales, t.products, t.categories))
     shuffled = rounded(ft.monthly_features(t.sales.repartition(7), t.products, t.categories))
     assert base == shuffled
+
+
+def test_split_reads_prune_partitions(spark, small_dir, scratch):
+    run = ForecastRun(spark, small_dir, scratch, ForecastSettings(boosting=BoostingSettings(trees=2))).run("features")
+    df = run.features("train")
+    formatted = df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(formatted)
+    assert "PartitionFilters: [isnotnull(split" in text and "(split" in text and "= train)" in text
