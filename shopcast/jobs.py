@@ -428,3 +428,30 @@ def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     feats = ft.split_features(split_by_date(t.sales, TWO_WAY_SPLIT[:1]), t.products, t.categories)
     return mdl.model_inputs(feats.drop("split"))
+
+
+def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid RMSE of the trained model and of the last-value baseline side by side, over the same
+    grid rows and October 2015 labels, with the share of grid rows that sold.
+
+    The scored validation rows and the last records are both keyed by
+    (shop_id, item_id), so the grid is joined to both on one partitioning.
+    """
+    t = _tables(spark, tables_dir)
+    run = _forecast(spark, tables_dir, "train")
+    model = mdl.load_model(spark, run.path("model"))
+    scored = mdl.predict(model, run.features("val"), missing_price_as_zero=True)
+    scored = scored.select("shop_id", "item_id", "item_cnt_month", "prediction")
+    last = bl.last_records(t.sales).select("shop_id", "item_id", "item_cnt_day")
+    keys = ["shop_id", "item_id"]
+    joined = t.grid.select("ID", *keys).join(scored, keys, "left").join(last, keys, "left")
+    actual = F.coalesce("item_cnt_month", F.lit(0.0))
+    model_pred = F.coalesce("prediction", F.lit(0.0))
+    base_pred = clip(F.coalesce("item_cnt_day", F.lit(0.0)))
+    return joined.agg(
+        F.sqrt(F.avg(F.pow(actual - model_pred, 2))).alias("model_rmse"),
+        F.sqrt(F.avg(F.pow(actual - base_pred, 2))).alias("baseline_rmse"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("item_cnt_month").alias("matched"),
+        F.avg(F.when(actual > 0, 1.0).otherwise(0.0)).alias("sold_share"),
+    )

@@ -130,3 +130,13 @@ def test_planted_signal_is_learned(spark):
     ]
     scored = mdl.predict(model, df).collect()
     assert _rmse(scored, "item_cnt_month", "prediction") < 1.0
+
+
+def test_model_vs_baseline_agrees_with_both_measures(spark, run_dir):
+    side = jobs.model_vs_baseline(spark, run_dir).first()
+    model = jobs.evaluate_forecaster(spark, run_dir).first()
+    base = jobs.baseline_grid_rmse(spark, run_dir).first()
+    assert math.isclose(side["model_rmse"], model["rmse"], rel_tol=1e-9)
+    assert math.isclose(side["baseline_rmse"], base["rmse"], rel_tol=1e-9)
+    assert (side["rows"], side["matched"]) == (model["rows"], model["matched"]) == (base["rows"], base["matched"])
+    assert 0.0 <= side["sold_share"] <= 1.0
