@@ -36,7 +36,7 @@ from shopcast.plans import features as ft
 from shopcast.plans import incremental as inc
 from shopcast.plans import ingest as ing
 from shopcast.plans import model as mdl
-from shopcast.plans.pipeline import ForecastRun, evaluate_scored
+from shopcast.plans.pipeline import ForecastRun, ForecastSettings, evaluate_scored
 from shopcast.session import output_root
 from shopcast.sources import sinks
 from shopcast.sources.schemas import (
@@ -455,3 +455,10 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("item_cnt_month").alias("matched"),
         F.avg(F.when(actual > 0, 1.0).otherwise(0.0)).alias("sold_share"),
     )
+
+
+def three_way_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged run on the three-way split: trained through August 2015 and evaluated on
+    September 2015 over the grid (rmse, rows, matched), with its own folders and markers."""
+    out = output_root(spark, tables_dir, "three_way_forecast")
+    return ForecastRun(spark, tables_dir, out, ForecastSettings(ranges=THREE_WAY_SPLIT)).run().metrics()

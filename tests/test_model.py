@@ -140,3 +140,15 @@ def test_model_vs_baseline_agrees_with_both_measures(spark, run_dir):
     assert math.isclose(side["baseline_rmse"], base["rmse"], rel_tol=1e-9)
     assert (side["rows"], side["matched"]) == (model["rows"], model["matched"]) == (base["rows"], base["matched"])
     assert 0.0 <= side["sold_share"] <= 1.0
+
+
+def test_three_way_forecast_counts(spark, run_dir):
+    m = jobs.three_way_forecast(spark, run_dir).first()
+    _, rows = duckdb_result(
+        run_dir,
+        f"""WITH val AS (SELECT * FROM ({X.BUILD_FEATURES_THREE_WAY_SQL}) WHERE split = 'val')
+            SELECT COUNT(*), COUNT(val.shop_id), sqrt(avg(power(COALESCE(val.item_cnt_month, 0), 2)))
+            FROM forecast_grid g LEFT JOIN val ON g.shop_id = val.shop_id AND g.item_id = val.item_id""",
+    )
+    assert (m["rows"], m["matched"]) == rows[0][:2]
+    assert math.isfinite(m["rmse"]) and m["rmse"] < rows[0][2]
