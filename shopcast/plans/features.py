@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import BASE_YEAR, sale_day
+from shopcast.functions.dates import BASE_YEAR, daily_calendar, sale_day
 from shopcast.operators.aggregates import MONTH_KEYS, monthly_label, monthly_rollup, monthly_rows
+from shopcast.operators.filters import split_label
 from shopcast.operators.joins import broadcast_if_small, enrich_monthly, item_info
 from shopcast.sources.schemas import FEATURE_COLUMNS
 
@@ -112,9 +113,6 @@ def sales_calendar(
     of the ranges (bounded by the dates, not by the data); the feed is rolled
     up per day first, so the join sees one row per day on both sides.
     """
-    from shopcast.functions.dates import daily_calendar
-    from shopcast.operators.filters import split_label
-
     d = sale_day("date") if day is None else day
     start, end = min(r[1] for r in ranges), max(r[2] for r in ranges)
     days = daily_calendar(spark, start, end).withColumn("split", split_label(F.col("day"), ranges))
