@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcast.llm.near_duplicates import near_duplicate_classes
 from shopcast.llm.repeated_passages import remove_repeated_passages
 
 
@@ -17,3 +18,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = remove_repeated_passages(_read(spark, tables_dir, "documents").select("doc_id", "text"))
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return out.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named for its smallest id."""
+    return near_duplicate_classes(_read(spark, tables_dir, "documents").select("doc_id", "text"))
