@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcast.llm.byte_pairs import decode, encode
 from shopcast.llm.near_duplicates import near_duplicate_classes
 from shopcast.llm.repeated_passages import remove_repeated_passages
 
@@ -23,3 +26,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near duplicates, named for its smallest id."""
     return near_duplicate_classes(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's byte-pair ids and the text they decode to, as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = decode(encode(_read(spark, tables_dir, "documents").select("doc_id", "text"), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
