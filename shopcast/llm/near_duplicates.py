@@ -13,11 +13,10 @@ later than every register's, so most fire once or twice.
 3. Each text is compared with its buckets' first one by the exact Jaccard
    similarity of their shingle sets; pairs of 0.8 or more are links.
 4. The links' connected components are found. Only where a bucket still spans
-   several components can a link be missing; those pairs are compared too,
-   unless their similarities to the bucket's first text rule them out (Jaccard
-   distance obeys the triangle inequality).
+   several components can a link be missing. There all texts are compared, in
+   blocks, and only links that join components come out.
 
-A group of copies therefore costs pairs in proportion to its size.
+A group of copies therefore yields links in proportion to its size.
 """
 
 from __future__ import annotations
@@ -38,6 +37,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 28
 BAND_ROWS = 7
+BLOCK_ROWS = 500  # texts of a bucket compared at once: at most twice as many
 _REGISTERS = BANDS * BAND_ROWS
 
 
@@ -127,6 +127,46 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("x", "y", (shared / (F.size("_p") + F.size("_q") - shared)).alias("similarity"))
 
 
+def _missing_links(members: pa.Table) -> pa.Table:
+    """Links that join different components (``grp``) among a bucket's texts, at most a few a text.
+
+    All similarities come from one product of the texts' shingle indicators,
+    taken over a slice of the shingles at a time.
+    """
+    members = members.combine_chunks()
+    n, sets = len(members), members["grams"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    row = np.repeat(np.arange(n), sizes)
+    _, gram, count = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = count > 1
+    row, gram = row[common[gram]], (np.cumsum(common) - 1)[gram[common[gram]]]
+    order = np.argsort(gram, kind="stable")
+    row, gram = row[order], gram[order]
+    shared = np.zeros((n, n), np.float32)
+    for low in range(0, int(common.sum()), 2048):
+        part = slice(*np.searchsorted(gram, [low, low + 2048]))
+        holds = np.zeros((n, 2048), np.float32)
+        holds[row[part], gram[part] - low] = 1
+        shared += holds @ holds.T
+    alike = shared >= SIMILARITY * (sizes[:, None] + sizes[None, :] - shared) - 1e-3
+    np.fill_diagonal(alike, False)
+    group = members["grp"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    x, y = [], []
+    while True:
+        # Every text takes on the smallest group number among its neighbours; each change is a link.
+        offered = np.where(alike, group[None, :], n)
+        best = offered.argmin(axis=1)
+        better = np.flatnonzero(offered[np.arange(n), best] < group)
+        if not len(better):
+            break
+        x.append(better)
+        y.append(best[better])
+        group[better] = group[best[better]]
+    ids = members["id"]
+    none = [np.zeros(0, np.int64)]
+    return pa.table({"x": ids.take(np.concatenate(none + x)), "y": ids.take(np.concatenate(none + y))})
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document id: ``doc_id`` and ``class_id``, the smallest id of its group of near duplicates.
 
@@ -157,25 +197,24 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     )
 
     to_lead = members.where("id != lead").select(F.col("id").alias("x"), F.col("lead").alias("y")).distinct()
-    starred = _compared(to_lead, sets).checkpoint()
-    links = starred.where(F.col("similarity") >= SIMILARITY).select("x", "y")
+    links = _compared(to_lead, sets).where(F.col("similarity") >= SIMILARITY).select("x", "y").checkpoint()
     group = connected_components(links)
 
     placed = (
-        members.join(starred.select(F.col("x").alias("id"), F.col("y").alias("lead"), "similarity"), ["id", "lead"], "left")
+        members.where("id != lead")
         .join(group.withColumnRenamed("component", "grp"), "id", "left")
-        .select("band", "key", "id", F.coalesce("similarity", F.lit(1.0)).alias("s"), F.coalesce("grp", "id").alias("grp"))
+        .select("band", "key", "id", F.coalesce("grp", "id").alias("grp"))
     )
-    split = placed.groupBy("band", "key").agg(F.min("grp").alias("_l"), F.max("grp").alias("_h")).where("_l < _h")
-    placed = placed.join(split.select("band", "key"), ["band", "key"]).checkpoint()
-    x, y = placed.alias("x"), placed.alias("y")
-    close = F.abs(F.col("x.s") - F.col("y.s")) <= 1 - SIMILARITY + 1e-9
-    rest = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & close
-               & (F.col("x.grp") < F.col("y.grp")) & (F.col("x.s") < 1) & (F.col("y.s") < 1))
-        .select(F.col("x.id").alias("x"), F.col("y.id").alias("y")).distinct()
+    split = placed.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("grp").alias("_l"), F.max("grp").alias("_h"))
+    split = split.where("_l < _h").select("band", "key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # Each pair of a bucket's blocks meets in one group, so a group has a bounded number of texts.
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    paired = placed.join(split, ["band", "key"]).select(
+        "*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
-    more = _compared(rest, sets).where(F.col("similarity") >= SIMILARITY).select("x", "y").checkpoint()
+    paired = paired.select("band", "key", "id", "grp", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"))
+    pair_schema = T.StructType([T.StructField("x", id_type), T.StructField("y", id_type)])
+    more = paired.join(sets, "id").groupBy("band", "key", "p", "q").applyInArrow(_missing_links, pair_schema).checkpoint()
     if not more.isEmpty():
         group = connected_components(links.union(more))
 
