@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from shopcast.llm.byte_pairs import decode, encode
 from shopcast.llm.near_duplicates import near_duplicate_classes
 from shopcast.llm.repeated_passages import remove_repeated_passages
+from shopcast.llm.token_files import read_token_files, write_token_files
+from shopcast.session import shared_dir
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -38,3 +41,11 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and checksum in the corpus's token-id files, which this job writes and reads back."""
+    path = f"{shared_dir(spark)}/token-ids-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(_read(spark, tables_dir, "documents"), path, tokenizer)
+    return read_token_files(spark, path, with_ids=False)
