@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.llm.byte_pairs import decode, encode
+from shopcast.llm.mixing import mix_sources
 from shopcast.llm.near_duplicates import near_duplicate_classes
+from shopcast.llm.quality import KEEP, score_quality
 from shopcast.llm.repeated_passages import remove_repeated_passages
+from shopcast.llm.sharding import assign_shards
 from shopcast.llm.token_files import read_token_files, write_token_files
 from shopcast.session import shared_dir
 
@@ -49,3 +52,22 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(_read(spark, tables_dir, "documents"), path, tokenizer)
     return read_token_files(spark, path, with_ids=False)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality by the weakly trained classifier, and whether it is kept."""
+    scored = score_quality(
+        _read(spark, tables_dir, "documents").select("doc_id", "text"), _read(spark, tables_dir, "labels")
+    )
+    return scored.select("doc_id", "quality", (F.col("quality") >= KEEP).alias("kept"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes from each document, so that every source comes near its target."""
+    mix = mix_sources(_read(spark, tables_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard, with shards cut to a limited size."""
+    return assign_shards(_read(spark, tables_dir, "documents"))
