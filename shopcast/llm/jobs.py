@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopcast.llm.byte_pairs import decode, encode
 from shopcast.llm.mixing import mix_sources
 from shopcast.llm.near_duplicates import near_duplicate_classes
+from shopcast.llm.neighbours import nearest
 from shopcast.llm.quality import KEEP, score_quality
 from shopcast.llm.repeated_passages import remove_repeated_passages
 from shopcast.llm.sharding import assign_shards
@@ -71,3 +72,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shard, with shards cut to a limited size."""
     return assign_shards(_read(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth vector."""
+    return nearest(_read(spark, tables_dir, "embeddings"))
