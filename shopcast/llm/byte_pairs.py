@@ -35,7 +35,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-BLOCK = 6 << 20
+BLOCK = 3 << 20
 SHIFT = 256
 BUCKETS = 1 << 16
 LONG_WORD = 64
