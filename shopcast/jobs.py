@@ -37,7 +37,7 @@ from shopcast.plans import incremental as inc
 from shopcast.plans import ingest as ing
 from shopcast.plans import model as mdl
 from shopcast.plans.pipeline import ForecastRun, ForecastSettings, evaluate_scored
-from shopcast.session import output_root
+from shopcast.session import new_run, output_root
 from shopcast.sources import sinks
 from shopcast.sources.schemas import (
     FEATURE_COLUMNS,
@@ -381,12 +381,11 @@ MERGE_CUTOFF = "2015-10-15 00:00:00"
 def incremental_features_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table of records loaded before the cutoff, then merged with the records loaded since."""
     t = _tables(spark, tables_dir)
-    cutoff = dt.datetime.fromisoformat(MERGE_CUTOFF).replace(tzinfo=dt.timezone.utc)
-    info = _item_info(t.products, t.categories)
-    table = os.path.join(output_root(spark, tables_dir, "incremental_features_merge"), "table")
-    inc.build_store(t.sales.where(F.col("loaded_at") < F.lit(cutoff)), info, table)
-    inc.merge_batch(t.sales.where(F.col("loaded_at") >= F.lit(cutoff)), info, table, cutoff)
-    return inc.read_store(spark, table)
+    cutoff = F.lit(dt.datetime.fromisoformat(MERGE_CUTOFF).replace(tzinfo=dt.timezone.utc))
+    table = new_run(spark, tables_dir, "incremental_features_merge")
+    inc.merge_batch(t.sales.where(F.col("loaded_at") < cutoff), table, "existing")
+    inc.merge_batch(t.sales.where(F.col("loaded_at") >= cutoff), table, "new")
+    return inc.read_store(spark, table, t.products, t.categories)
 
 
 def _feed(tables_dir: str) -> str:
@@ -395,14 +394,14 @@ def _feed(tables_dir: str) -> str:
 
 def stream_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ingest of the feed: the clean typed table once every record has arrived."""
-    out = output_root(spark, tables_dir, "stream_ingest_sales")
+    out = new_run(spark, tables_dir, "stream_ingest_sales")
     sing.ingest_stream(spark, _feed(tables_dir), out)
     return sing.read_clean(spark, out)
 
 
 def stream_split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming split of the feed into the train and validation folders."""
-    out = output_root(spark, tables_dir, "stream_split_sales")
+    out = new_run(spark, tables_dir, "stream_split_sales")
     ssp.split_stream(spark, _feed(tables_dir), out)
     return ssp.read_split(spark, out)
 
@@ -410,17 +409,17 @@ def stream_split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly features kept current while the feed arrives."""
     t = _tables(spark, tables_dir)
-    out = output_root(spark, tables_dir, "stream_monthly_features")
-    sft.monthly_features_stream(spark, _feed(tables_dir), t.products, t.categories, out)
-    return sft.read_features(spark, out)
+    out = new_run(spark, tables_dir, "stream_monthly_features")
+    sft.monthly_features_stream(spark, _feed(tables_dir), out)
+    return sft.read_features(spark, out, t.products, t.categories)
 
 
 def stream_last_value_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-value forecast per grid ID kept current while the feed arrives."""
     t = _tables(spark, tables_dir)
-    out = output_root(spark, tables_dir, "stream_last_value_baseline")
-    sbl.last_value_stream(spark, _feed(tables_dir), t.grid, out)
-    return sbl.read_forecast(spark, out)
+    out = new_run(spark, tables_dir, "stream_last_value_baseline")
+    sbl.last_value_stream(spark, _feed(tables_dir), out)
+    return sbl.read_forecast(spark, out, t.grid)
 
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

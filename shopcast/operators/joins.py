@@ -3,22 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension we broadcast by hint. Above it the join is left to the
-# planner, which still broadcasts when runtime statistics show a small side.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast only after counting at most ``max_rows`` rows.
-
-    The count is one pass with partial counts per task (no rows move to one
-    task), cheap for the dimension tables it is meant for. Above the bound no
-    hint is given and Spark plans a shuffle join, or a broadcast of its own
-    choosing from runtime sizes.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def item_info(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -27,7 +11,7 @@ def item_info(products: DataFrame, categories: DataFrame) -> DataFrame:
     Names are copied unchanged. ``item_category_id`` is unique in categories,
     so each product yields at most one row.
     """
-    cats = broadcast_if_small(categories.select("item_category_id", "item_category_name"))
+    cats = categories.select("item_category_id", "item_category_name")
     return products.select("item_id", "item_name", "item_category_id").join(
         cats, "item_category_id", "inner"
     ).select("item_id", "item_name", "item_category_id", "item_category_name")
@@ -37,11 +21,10 @@ def enrich_monthly(monthly: DataFrame, info: DataFrame) -> DataFrame:
     """Inner join of monthly rows to item info: sales of unknown items vanish.
 
     Aggregated rows join the dimension, never raw records, so the join side
-    grows with the number of shop-item-months rather than with the feed. The
-    item side is broadcast when its row count is within the bound; beyond it
-    Spark plans a shuffle join (or a broadcast chosen from runtime sizes).
+    grows with the number of shop-item-months rather than with the feed. Spark
+    broadcasts the item side if its size in bytes allows.
     """
-    return monthly.join(broadcast_if_small(info), "item_id", "inner")
+    return monthly.join(info, "item_id", "inner")
 
 
 def grid_left_join(grid: DataFrame, right: DataFrame, keys: tuple[str, ...] = ("shop_id", "item_id")) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopcast.functions.dates import BASE_YEAR, daily_calendar, sale_day
 from shopcast.operators.aggregates import MONTH_KEYS, monthly_label, monthly_rollup, monthly_rows
 from shopcast.operators.filters import split_label
-from shopcast.operators.joins import broadcast_if_small, enrich_monthly, item_info
+from shopcast.operators.joins import enrich_monthly, item_info
 from shopcast.sources.schemas import FEATURE_COLUMNS
 
 
@@ -92,9 +92,9 @@ def unmatched_monthly_groups(
     roll = monthly_rollup(monthly_rows(sales, day), base_year=base_year)
     cats = categories.select("item_category_id", F.lit(True).alias("_known_category"))
     prods = products.select("item_id", "item_category_id", F.lit(True).alias("_known_item")).join(
-        broadcast_if_small(cats), "item_category_id", "left"
+        cats, "item_category_id", "left"
     )
-    joined = roll.join(broadcast_if_small(prods), "item_id", "left")
+    joined = roll.join(prods, "item_id", "left")
     reason = (
         F.when(F.col("_known_item").isNull(), F.lit("unknown_item"))
         .when(F.col("item_category_id").isNull(), F.lit("null_category"))

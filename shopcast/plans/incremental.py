@@ -1,114 +1,65 @@
-"""Merging newly loaded sales into a stored monthly feature table.
+"""A monthly feature table that newly loaded sales are merged into.
 
-The stored table is partitioned by month and keeps, beside the feature
-columns, the running state each group needs to absorb more records: unclipped
-``units``, ``price_sum`` and ``price_n``, and ``merged_through``, the id of
-the last batch folded into the row. A merge aggregates the new batch per
-group (map-side combined), reads only the month partitions the batch touches,
-adds the batch totals to the stored state, and rewrites those months. A group
-whose ``merged_through`` is already at or past the batch id keeps its values,
-so repeating a merge, or finishing one that stopped halfway, changes nothing.
+The table stores what can be added up: per batch of records, the units, price
+sum and price count of every shop-item-month that the batch touches. A merge
+writes the new batch's totals and leaves all others alone. Reading adds the
+batches up and attaches the item data as it is then, so a category that
+arrives late brings back the units sold before it.
+
+As batches are told apart by their ids, they can be merged in any order, and
+merging one again changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopcast.functions.dates import month_index
 from shopcast.functions.values import clip
-from shopcast.operators.aggregates import MONTH_KEYS, monthly_rows
+from shopcast.operators.aggregates import monthly_rows
+from shopcast.operators.joins import enrich_monthly, item_info
+from shopcast.sources.batches import read_batches, write_batch
 from shopcast.sources.schemas import FEATURE_COLUMNS
-from shopcast.sources.upsert import read_partitioned, upsert_partitions
-
-# Batch id of a table built from scratch: earlier than any real batch.
-INITIAL_BATCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
-STORE_SCHEMA = T.StructType(
+GROUP = ("shop_id", "item_id", "date_year", "date_month")
+TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("shop_id", T.LongType()),
         T.StructField("item_id", T.LongType()),
-        T.StructField("item_cnt_month", T.DoubleType()),
         T.StructField("date_year", T.IntegerType()),
         T.StructField("date_month", T.IntegerType()),
-        T.StructField("item_price", T.DoubleType()),
-        T.StructField("item_name", T.StringType()),
-        T.StructField("item_category_id", T.LongType()),
-        T.StructField("item_category_name", T.StringType()),
         T.StructField("units", T.DoubleType()),
         T.StructField("price_sum", T.DoubleType()),
         T.StructField("price_n", T.LongType()),
-        T.StructField("merged_through", T.TimestampType()),
-        T.StructField("date_block_num", T.IntegerType()),
     ]
 )
 
 
 def batch_totals(sales: DataFrame) -> DataFrame:
-    """Per shop-item-month totals of a batch of raw records: units, price sum and price count."""
-    rows = monthly_rows(sales)
-    g = rows.groupBy("shop_id", "item_id", "date_year", "date_month").agg(
+    """Per shop-item-month totals of a batch of raw records."""
+    return monthly_rows(sales).groupBy(*GROUP).agg(
         F.sum("item_cnt_day").alias("units"),
         F.sum("item_price").alias("price_sum"),
         F.count("item_price").alias("price_n"),
     )
-    return g.withColumn("date_block_num", month_index("date_year", "date_month"))
-
-
-def _finish(state: DataFrame, info: DataFrame, batch_id: dt.datetime | F.Column) -> DataFrame:
-    """Derive the feature columns from the state columns and attach item info."""
-    mt = batch_id if isinstance(batch_id, F.Column) else F.lit(batch_id)
-    rows = state.withColumns(
-        {
-            "item_cnt_month": clip("units"),
-            "item_price": F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")),
-            "merged_through": mt,
-        }
-    )
-    return rows.join(info, "item_id", "inner").select(*[f.name for f in STORE_SCHEMA.fields])
 
 
-def build_store(sales: DataFrame, info: DataFrame, table_dir: str, batch_id: dt.datetime = INITIAL_BATCH) -> None:
-    """Write the stored feature table of ``sales`` from scratch, replacing any earlier table."""
-    rows = _finish(batch_totals(sales), info, batch_id).repartitionByRange("date_block_num", "shop_id", "item_id")
-    rows.write.mode("overwrite").partitionBy("date_block_num").parquet(table_dir)
+def merge_batch(sales: DataFrame, table_dir: str, batch: str) -> None:
+    """Merge a batch of raw records into the table, in place of an earlier batch of that id."""
+    write_batch(batch_totals(sales), table_dir, batch)
 
 
-def merge_batch(sales: DataFrame, info: DataFrame, table_dir: str, batch_id: dt.datetime) -> list:
-    """Fold a batch of raw records into the stored table; returns the months rewritten."""
-    spark = sales.sparkSession
-    new = batch_totals(sales)
-    stored = read_partitioned(spark, table_dir, STORE_SCHEMA)
-    months = [r[0] for r in new.select("date_block_num").distinct().collect()]
-    if not months:
-        return []
-    old = stored.where(F.col("date_block_num").isin(months)).alias("o")
-    joined = old.join(new.alias("n"), MONTH_KEYS, "full")
-    applied = F.col("o.merged_through").isNotNull() & (F.col("o.merged_through") >= F.lit(batch_id))
-    take_new = F.col("n.units").isNotNull() & ~applied
-
-    def add(c: str) -> F.Column:
-        both = F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))
-        return F.when(take_new, both).otherwise(F.col(f"o.{c}"))
-
-    state = joined.select(
-        *MONTH_KEYS,
-        F.coalesce("o.date_year", "n.date_year").alias("date_year"),
-        F.coalesce("o.date_month", "n.date_month").alias("date_month"),
-        add("units").cast("double").alias("units"),
-        add("price_sum").cast("double").alias("price_sum"),
-        add("price_n").cast("long").alias("price_n"),
-        F.when(take_new, F.lit(batch_id)).otherwise(F.col("o.merged_through")).alias("_mt"),
+def read_store(spark: SparkSession, table_dir: str, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The feature table of all merged batches."""
+    totals = read_batches(spark, table_dir, TOTALS_SCHEMA).groupBy(*GROUP).agg(
+        F.sum("units").alias("units"), F.sum("price_sum").alias("price_sum"), F.sum("price_n").alias("price_n")
     )
-    merged = _finish(state.drop("_mt"), info, F.lit(batch_id)).drop("merged_through").join(
-        state.select(*MONTH_KEYS, "_mt"), MONTH_KEYS
-    ).withColumnRenamed("_mt", "merged_through")
-    return upsert_partitions(merged, table_dir, MONTH_KEYS, "date_block_num", STORE_SCHEMA)
-
-
-def read_store(spark, table_dir: str) -> DataFrame:
-    """The stored table's feature columns."""
-    return read_partitioned(spark, table_dir, STORE_SCHEMA).select(*FEATURE_COLUMNS)
+    monthly = totals.select(
+        *GROUP,
+        month_index("date_year", "date_month").alias("date_block_num"),
+        clip("units").alias("item_cnt_month"),
+        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("item_price"),
+    )
+    return enrich_monthly(monthly, item_info(products, categories)).select(*FEATURE_COLUMNS)

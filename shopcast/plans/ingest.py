@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.dates import sale_day
 from shopcast.functions.values import nan_to_null
-from shopcast.operators.joins import broadcast_if_small
 
 TYPED_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day", "loaded_at"]
 
@@ -58,7 +57,7 @@ def dimension_checks(products: DataFrame, categories: DataFrame, grid: DataFrame
         g = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         return g.where(F.col("_n") > 1).select(F.col("_n").alias("_bad"))
 
-    known_cats = broadcast_if_small(categories.select("item_category_id").distinct().withColumn("_known", F.lit(True)))
+    known_cats = categories.select("item_category_id").distinct().withColumn("_known", F.lit(True))
     prod_refs = products.select("item_category_id").join(known_cats, "item_category_id", "left")
     pair_ids = grid.groupBy("shop_id", "item_id").agg(
         F.count(F.lit(1)).alias("_n"), F.countDistinct("ID").alias("_ids")

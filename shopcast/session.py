@@ -12,32 +12,13 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
-_CODE_TAG: list[str] = []
-
-
-def code_tag() -> str:
-    """Short digest of this package's source files.
-
-    Outputs are kept per library version: a rerun with the same code resumes
-    from (or reuses) what an earlier run wrote, while changed code starts from
-    fresh folders instead of trusting results or stream state made by older code.
-    """
-    if not _CODE_TAG:
-        h = hashlib.sha1()
-        root = os.path.dirname(os.path.abspath(__file__))
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(files):
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    h.update(os.path.relpath(path, root).encode())
-                    with open(path, "rb") as f:
-                        h.update(f.read())
-        _CODE_TAG.append(h.hexdigest()[:8])
-    return _CODE_TAG[0]
+# Raised when the layout of written tables changes, so that older ones are not taken for current.
+FORMAT = "format-2"
 
 
 def local_session(cores: int = 8, app: str = "shopcast", memory: str = "8g") -> SparkSession:
@@ -87,12 +68,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Stable output folder of one job over one input folder, for this library version.
+    """Stable output folder of one job over one input folder, for the current format.
 
-    Reruns over the same input with the same code land in the same folder, so
+    Reruns over the same input land in the same folder, so
     writers that replace their output and streams that resume from a
     checkpoint behave as restarts rather than as new runs.
     """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return os.path.join(shared_dir(spark), "shopcast", code_tag(), f"{name}-{tag}", job)
+    return os.path.join(shared_dir(spark), "shopcast", FORMAT, f"{name}-{tag}", job)
+
+
+def new_run(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A folder of its own for one run of a job, for streams and merges that would otherwise add to earlier ones."""
+    return os.path.join(output_root(spark, tables_dir, job), uuid.uuid4().hex)

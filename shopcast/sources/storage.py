@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in a folder, by name; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return sorted(f.getPath().toString() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

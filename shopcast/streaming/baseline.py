@@ -1,36 +1,25 @@
-"""Streaming last-value baseline: the forecast per grid ID kept current as records arrive."""
+"""Streaming last-value baseline: the last record of every pair, kept current as records arrive."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopcast.functions.values import clip
 from shopcast.operators.filters import LAST_MONTH
 from shopcast.operators.latest import last_record_per_pair
-from shopcast.plans.baseline import last_month_candidates
-from shopcast.sources import storage
-from shopcast.sources.upsert import read_partitioned, upsert_partitions
-from shopcast.streaming.feed import prefer_rocksdb_state, run_until_caught_up, sales_stream
+from shopcast.plans.baseline import last_records, last_value_forecast
+from shopcast.sources.batches import read_batches, write_batch
+from shopcast.streaming.feed import run_until_caught_up, sales_stream
 
 LAST_RECORD_SCHEMA = T.StructType(
     [
+        T.StructField("shop_id", T.LongType()),
         T.StructField("item_id", T.LongType()),
         T.StructField("date", T.DateType()),
         T.StructField("item_price", T.DoubleType()),
         T.StructField("item_cnt_day", T.DoubleType()),
-        T.StructField("shop_id", T.LongType()),
-    ]
-)
-FORECAST_SCHEMA = T.StructType(
-    [
-        T.StructField("ID", T.LongType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("item_cnt_month", T.DoubleType()),
-        T.StructField("shop_id", T.LongType()),
     ]
 )
 
@@ -38,44 +27,25 @@ FORECAST_SCHEMA = T.StructType(
 def last_value_stream(
     spark: SparkSession,
     source: str,
-    grid: DataFrame,
     out_dir: str,
     start: str = LAST_MONTH[0],
     end: str = LAST_MONTH[1],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Maintain ``out_dir/last_records`` and ``out_dir/forecast``, both partitioned by shop.
+    """Store each micro-batch's last record of every pair in ``out_dir/last_records``.
 
-    State holds each pair's best record so far under the baseline's order
-    (latest day, then largest count, then price), so a record that arrives
-    late with an earlier day never replaces the current one. Each batch
-    upserts the changed pairs, then rewrites the forecast of the shops they
-    belong to from the grid and the stored last records.
+    The last record of all is the last of these, whatever order they arrive in.
     """
-    prefer_rocksdb_state(spark)
-    last_dir, forecast_dir = os.path.join(out_dir, "last_records"), os.path.join(out_dir, "forecast")
-    grid = grid.select("ID", "shop_id", "item_id")
-    if not storage.exists(spark, forecast_dir):
-        zeros = grid.select("ID", "item_id", F.lit(0.0).alias("item_cnt_month"), "shop_id")
-        zeros.repartitionByRange("shop_id", "ID").write.mode("overwrite").partitionBy("shop_id").parquet(forecast_dir)
-
-    best = last_record_per_pair(last_month_candidates(sales_stream(spark, source, max_files_per_trigger), start, end))
+    table = os.path.join(out_dir, "last_records")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        shops = upsert_partitions(batch, last_dir, ["shop_id", "item_id"], "shop_id", LAST_RECORD_SCHEMA)
-        if not shops:
-            return
-        last = read_partitioned(spark, last_dir, LAST_RECORD_SCHEMA).where(F.col("shop_id").isin(shops))
-        rows = grid.where(F.col("shop_id").isin(shops)).join(last, ["shop_id", "item_id"], "left")
-        forecast = rows.select(
-            "ID", "item_id", clip(F.coalesce("item_cnt_day", F.lit(0.0))).alias("item_cnt_month"), "shop_id"
-        )
-        forecast.repartitionByRange("shop_id", "ID").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("shop_id").parquet(forecast_dir)
+        write_batch(last_records(batch, start, end), table, str(batch_id))
 
-    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(merge), os.path.join(out_dir, "_checkpoint"))
+    writer = sales_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge)
+    run_until_caught_up(writer, os.path.join(out_dir, "_checkpoint"))
 
 
-def read_forecast(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_partitioned(spark, os.path.join(out_dir, "forecast"), FORECAST_SCHEMA).select("ID", "item_cnt_month")
+def read_forecast(spark: SparkSession, out_dir: str, grid: DataFrame) -> DataFrame:
+    """One forecast per grid id, by the last records so far (0 without one)."""
+    stored = read_batches(spark, os.path.join(out_dir, "last_records"), LAST_RECORD_SCHEMA)
+    return last_value_forecast(grid, last_record_per_pair(stored))

@@ -5,66 +5,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shopcast.functions.dates import month_index
-from shopcast.functions.values import clip
-from shopcast.operators.aggregates import MONTH_KEYS, monthly_rows
-from shopcast.operators.joins import enrich_monthly, item_info
-from shopcast.sources.schemas import FEATURE_COLUMNS
-from shopcast.sources.upsert import read_partitioned, upsert_partitions
-from shopcast.streaming.feed import prefer_rocksdb_state, run_until_caught_up, sales_stream
-
-FEATURE_SCHEMA = T.StructType(
-    [
-        T.StructField("shop_id", T.LongType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("item_cnt_month", T.DoubleType()),
-        T.StructField("date_year", T.IntegerType()),
-        T.StructField("date_month", T.IntegerType()),
-        T.StructField("item_price", T.DoubleType()),
-        T.StructField("item_name", T.StringType()),
-        T.StructField("item_category_id", T.LongType()),
-        T.StructField("item_category_name", T.StringType()),
-        T.StructField("date_block_num", T.IntegerType()),
-    ]
-)
+from shopcast.plans.incremental import merge_batch, read_store
+from shopcast.streaming.feed import run_until_caught_up, sales_stream
 
 
 def monthly_features_stream(
-    spark: SparkSession,
-    source: str,
-    products: DataFrame,
-    categories: DataFrame,
-    out_dir: str,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Keep ``out_dir/table`` (partitioned by month) equal to the feature table of all records so far.
+    """Merge each micro-batch into the feature table ``out_dir/table``.
 
-    A streaming aggregation holds each group's running totals (units, price
-    mean) in state; in update mode every micro-batch emits the groups it
-    changed with their new totals. Those rows are joined to item info and
-    upserted into the month partitions they belong to, leaving other months
-    untouched. Totals are absolute, so a replayed batch rewrites the same values.
+    The micro-batch's number is its batch id, so one that is replayed after a
+    stop replaces itself. The query keeps no state between micro-batches.
     """
-    prefer_rocksdb_state(spark)
-    info = item_info(products, categories)
-    rows = monthly_rows(sales_stream(spark, source, max_files_per_trigger))
-    totals = rows.groupBy("shop_id", "item_id", "date_year", "date_month").agg(
-        F.sum("item_cnt_day").alias("units"), F.avg("item_price").alias("item_price")
-    )
     table = os.path.join(out_dir, "table")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("date_block_num", month_index("date_year", "date_month")).withColumn(
-            "item_cnt_month", clip("units")
-        )
-        upsert_partitions(enrich_monthly(changed, info), table, MONTH_KEYS, "date_block_num", FEATURE_SCHEMA)
+        merge_batch(batch, table, str(batch_id))
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    writer = sales_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge)
     run_until_caught_up(writer, os.path.join(out_dir, "_checkpoint"))
 
 
-def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_partitioned(spark, os.path.join(out_dir, "table"), FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
+def read_features(spark: SparkSession, out_dir: str, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The feature table of all records so far."""
+    return read_store(spark, os.path.join(out_dir, "table"), products, categories)

@@ -9,22 +9,6 @@ from shopcast.sources import storage
 from shopcast.sources.schemas import SALES_SCHEMA
 
 
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-# State store that keeps state in RocksDB on local disk with changelog checkpoints, so
-# state larger than executor memory works.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already names a provider.
-
-    It applies to queries whose checkpoint is new; a query restarted from an
-    existing checkpoint keeps the provider it started with.
-    """
-    if spark.conf.get(STATE_STORE_KEY, None) is None:
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
-
-
 def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a streaming DataFrame with the declared sales schema.
 

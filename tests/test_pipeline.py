@@ -8,7 +8,6 @@ import os
 from pyspark.sql import functions as F
 
 from shopcast import jobs
-from shopcast.operators.joins import item_info
 from shopcast.plans import features as ft
 from shopcast.plans import incremental as inc
 from shopcast.plans.pipeline import ForecastRun, ForecastSettings
@@ -44,15 +43,14 @@ def test_stages_skip_and_resume(spark, small_dir, scratch):
 
 def test_merge_is_idempotent_and_exact(spark, odd_dir, scratch):
     t = RetailTables.load(spark, odd_dir)
-    info = item_info(t.products, t.categories)
     cutoff = dt.datetime(2015, 10, 15, tzinfo=dt.timezone.utc)
     table = os.path.join(scratch, "store")
-    inc.build_store(t.sales.where(F.col("loaded_at") < F.lit(cutoff)), info, table)
+    inc.merge_batch(t.sales.where(F.col("loaded_at") < F.lit(cutoff)), table, "existing")
     new = t.sales.where(F.col("loaded_at") >= F.lit(cutoff))
-    touched = inc.merge_batch(new, info, table, cutoff)
-    once = _rows(inc.read_store(spark, table))
-    inc.merge_batch(new, info, table, cutoff)
-    assert _rows(inc.read_store(spark, table)) == once
+    inc.merge_batch(new, table, "new")
+    once = _rows(inc.read_store(spark, table, t.products, t.categories))
+    inc.merge_batch(new, table, "new")
+    assert _rows(inc.read_store(spark, table, t.products, t.categories)) == once
     want = ft.monthly_features(t.sales, t.products, t.categories)
     got = {(r[0], r[1], r[2]): r for r in once}
     exp = {(r[0], r[1], r[2]): tuple(r) for r in want.collect()}
@@ -61,7 +59,6 @@ def test_merge_is_idempotent_and_exact(spark, odd_dir, scratch):
         g = got[k]
         assert g[3] == e[3] and g[4:6] == e[4:6] and g[7:] == e[7:]
         assert (g[6] is None and e[6] is None) or abs(g[6] - e[6]) <= 1e-9 * max(1.0, abs(e[6]))
-    assert 0 < len(touched) < spark.read.parquet(table).select("date_block_num").distinct().count()
 
 
 def _plan(df) -> str:
