@@ -3,10 +3,15 @@
 Each tree halves a bounded sample of the vectors again and again, by the plane
 between two of them, until a leaf stands for about ``LEAF`` vectors of the whole
 table. Every vector is then sent down all trees. A query visits the leaves of all
-trees in the order of one shared priority queue: a leaf's priority is the
-smallest distance by which the query would have to cross a plane to get there.
+trees in one shared order: first those for which it has to cross the least,
+summed over the squared distances to the planes on the way.
 The vectors of the visited leaves are reranked by their exact cosine.
 
+How many leaves must be visited depends on the table: the larger it is, the more
+leaves lie between a query and its neighbours. So a sample of the queries is
+first compared with the whole table, and all queries visit as many leaves as
+hold ``RECALL`` of the sample's true neighbours.
+
 Leaves are processed as groups, of vectors and of the queries that visit them;
 a group passes on only each query's nearest few. Equal vectors are one vector
 with the smallest ids that could be asked for, so no leaf fills with copies.
@@ -14,7 +19,6 @@ with the smallest ids that could be asked for, so no leaf fills with copies.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,8 +28,10 @@ from pyspark.sql import functions as F
 
 TREES = 16
 LEAF = 512
-VISITS = 160
+VISITS = 160  # leaves that a query visits at least
+RECALL = 0.95  # share of the sampled queries' true neighbours that the visited leaves must hold
 SAMPLE = 50_000  # vectors that the trees are grown on
+QUERIES = 256  # queries whose true neighbours are looked up
 _ROWS = 4096
 
 
@@ -69,21 +75,22 @@ def leaves_of(rows: np.ndarray, planes: np.ndarray, offsets: np.ndarray, depth:
     return node
 
 
-def visited(query: np.ndarray, planes: np.ndarray, offsets: np.ndarray, depth: int, visits: int) -> list[tuple[int, int]]:
-    """The first ``visits`` leaves (tree, leaf) in the order of the queue that all trees share."""
+def crossings(query: np.ndarray, planes: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
+    """``[t, leaf]``: the squared distances to the planes that the query must cross to reach each leaf, summed."""
     margins = planes @ query - offsets
-    queue = [(-np.inf, t, 1) for t in range(len(planes))]
-    found = []
-    while queue and len(found) < visits:
-        crossed, t, node = heapq.heappop(queue)
-        if node >= 1 << depth:
-            found.append((t, node))
-            continue
-        margin = float(margins[t, node])
-        near, far = (2 * node + 1, 2 * node) if margin > 0 else (2 * node, 2 * node + 1)
-        heapq.heappush(queue, (crossed, t, near))
-        heapq.heappush(queue, (max(crossed, abs(margin)), t, far))
-    return found
+    cost = np.zeros((len(planes), 1), np.float32)
+    for level in range(depth):
+        own = margins[:, 1 << level : 2 << level]
+        sides = [cost + np.maximum(own, 0) ** 2, cost + np.minimum(own, 0) ** 2]
+        cost = np.stack(sides, axis=2).reshape(len(planes), -1)
+    return cost
+
+
+def visited(query: np.ndarray, planes: np.ndarray, offsets: np.ndarray, depth: int, visits: int) -> np.ndarray:
+    """The ``visits`` leaves, as rows of (tree, leaf), that the query reaches with the least crossing."""
+    cost = crossings(query, planes, offsets, depth).ravel()
+    found = np.argpartition(cost, visits - 1)[:visits] if visits < len(cost) else np.arange(len(cost))
+    return np.stack([found >> depth, (found & ((1 << depth) - 1)) + (1 << depth)], axis=1)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -96,9 +103,10 @@ def _place(forest, depth: int, visits: int, every: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes, offsets = forest.value
+        step = max(1, _ROWS * VISITS // visits)  # more visits make more rows of each query
         for whole in batches:
-            for low in range(0, whole.num_rows, _ROWS):
-                batch = whole.slice(low, _ROWS)
+            for low in range(0, whole.num_rows, step):
+                batch = whole.slice(low, step)
                 rows = _matrix(batch.column("v")).astype(np.float32)
                 ids = batch.column("ids").to_pylist()
                 leaf = leaves_of(rows, planes, offsets, depth)
@@ -107,7 +115,7 @@ def _place(forest, depth: int, visits: int, every: int):
                 asked = [np.zeros(leaf.size, bool)]
                 for k, own in enumerate(ids):
                     if any(i % every == 0 for i in own["asked"]):
-                        found = np.array(visited(rows[k], planes, offsets, depth, visits))
+                        found = visited(rows[k], planes, offsets, depth, visits)
                         tree.append(found[:, 0])
                         at.append(found[:, 1])
                         row.append(np.full(len(found), k))
@@ -151,9 +159,58 @@ def _nearest_in_leaf(most: int):
     return run
 
 
+def _true_neighbours(queries, most: int):
+    """Compare the queries with all vectors; each task passes on its ``most`` nearest of each query."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, asked = queries.value
+        found, score = np.zeros((len(own), most), np.int64), np.full((len(own), most), -np.inf)
+        for whole in batches:
+            for low in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(low, _ROWS)
+                names = batch.column("first").to_numpy()
+                new = asked @ _matrix(batch.column("v")).T
+                new[own[:, None] == names[None, :]] = -np.inf
+                score, found = np.hstack([score, new]), np.hstack([found, np.broadcast_to(names, new.shape)])
+                best = np.argpartition(-score, most - 1, axis=1)[:, :most]
+                score, found = np.take_along_axis(score, best, 1), np.take_along_axis(found, best, 1)
+        query, at = np.nonzero(score > -np.inf)
+        columns = [pa.array(query, pa.int64()), pa.array(found[query, at]), pa.array(score[query, at])]
+        yield pa.RecordBatch.from_arrays(columns, ["query", "found", "score"])
+
+    return run
+
+
+def visits_needed(ranked: DataFrame, forest, depth: int, most: int, recall: float = RECALL) -> int:
+    """How many leaves a query must visit to find ``recall`` of its true neighbours, measured on a sample of queries."""
+    planes, offsets = forest.value
+    if VISITS >= len(planes) << depth:
+        return VISITS
+    asking = ranked.where(F.size("asked") > 0)
+    share = min(1.0, QUERIES / max(asking.count(), 1))
+    # Hashed with a seed of its own, so that the choice has nothing to do with the vectors that the trees know.
+    chance = F.pmod(F.xxhash64(F.lit(1), "first"), F.lit(1 << 30))
+    drawn = asking.where(chance < int(share * (1 << 30))).select("first", "v").toArrow().combine_chunks()
+    if not len(drawn):
+        return VISITS
+    queries = _matrix(drawn["v"].combine_chunks())
+    sent = ranked.sparkSession.sparkContext.broadcast((drawn["first"].to_numpy(), queries))
+    pairs = ranked.select("first", "v").mapInArrow(_true_neighbours(sent, most), "query bigint, found bigint, score double")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "found")
+    pairs = pairs.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= most)
+    true = pairs.join(ranked.select(F.col("first").alias("found"), "v"), "found").select("query", "v").toArrow()
+    neighbours = _matrix(true["v"].combine_chunks()).astype(np.float32)
+    of, leaf = true["query"].to_numpy(), leaves_of(neighbours, planes, offsets, depth) - (1 << depth)
+    places = []
+    for k in np.unique(of):
+        cost = crossings(queries[k].astype(np.float32), planes, offsets, depth)
+        reached = np.take_along_axis(cost, leaf[:, of == k], axis=1).min(axis=0)
+        places.append(np.searchsorted(np.sort(cost.ravel()), reached, side="right"))
+    return max(VISITS, int(np.quantile(np.concatenate(places), recall, method="higher"))) if places else VISITS
+
+
 def nearest(
-    vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", most: int = 5, every: int = 50,
-    visits: int = VISITS,
+    vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", most: int = 5, every: int = 50
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``most`` nearest vectors found for each query.
 
@@ -182,6 +239,7 @@ def nearest(
     sample = _matrix(drawn["v"].combine_chunks()).astype(np.float32)
     depth = min(depth, int(np.log2(max(len(sample), 1))))
     forest = spark.sparkContext.broadcast(grow(sample, depth))
+    visits = visits_needed(ranked, forest, depth, most)
 
     placed = ranked.select(F.struct("asked").alias("ids"), "first", "v").mapInArrow(
         _place(forest, depth, visits, every), "tree int, leaf bigint, asked boolean, first bigint, v array<double>"

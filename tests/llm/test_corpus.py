@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shopcast.llm import byte_pairs, token_counts
+from shopcast.llm import byte_pairs, neighbours, token_counts
 from shopcast.llm.components import connected_components
 from shopcast.llm.fingerprints import add_fingerprint, likeness
 from shopcast.llm.mixing import mix_sources, mixed_documents
@@ -173,6 +173,17 @@ def test_nearest_vectors(spark):
     assert set(got.query_id) == set(range(0, 360, 50))
 
 
+def test_nearest_vectors_of_a_table_with_many_leaves(spark, monkeypatch):
+    # Small leaves stand for a large table: 160 of them hold a small part of it.
+    monkeypatch.setattr(neighbours, "LEAF", 8)
+    rows = np.random.default_rng(3).standard_normal((6000, 32))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest(frame).collect()}
+    want = {(q, int(i)) for q in range(0, 6000, 50) for i in np.argsort(-(rows @ rows[q]))[1:6]}
+    assert len(got & want) > 0.9 * len(want)
+
+
 def test_shards_fit_their_limit(docs, empty):
     shards = assign_shards(docs, limit=2000).toPandas()
     assert sorted(shards.doc_id) == list(range(13))
