@@ -1,10 +1,11 @@
-"""Groups of near-duplicate documents by weighted minwise hashing (ProbMinHash).
-
-A document is the bag of its five-word shingles, each weighted by how often it
-occurs. Every shingle fires at the times of a Poisson process whose rate is its
-weight; each arrival hits a random register, which keeps the shingle of its
-earliest hit. Two documents agree in a register with probability equal to their
-probability Jaccard similarity. A shingle stops as soon as its next arrival is
+"""Groups of near-duplicate documents by minwise hashing (ProbMinHash).
+
+A document is the set of its five-word shingles. Every shingle fires at the times
+of a Poisson process whose rate is its weight; each arrival hits a random
+register, which keeps the shingle of its earliest hit. Two documents agree in a
+register with probability equal to their probability Jaccard similarity. All
+shingles weigh 1 however often they occur, so this is the Jaccard similarity of
+the sets, by which links are judged too. A shingle stops as soon as its next arrival is
 later than every register's, so most fire once or twice.
 
 1. Texts that are equal word for word share a class from the start, and only
@@ -86,8 +87,8 @@ def _signatures(doc_id: str, text: str):
             found = W.find_words(block.column(text))
             hashes = found.hashes()
             whole = [W.stretch_hashes(x, found.first[:-1], found.first[1:]) for x in (hashes, W.mix(hashes))]
-            row, grams, weights = distinct_shingles(*shingles(found))
-            kept = registers(row, grams, weights, block.num_rows)
+            row, grams, _ = distinct_shingles(*shingles(found))
+            kept = registers(row, grams, np.ones(len(row)), block.num_rows)
             bands = [
                 W.stretch_hashes(kept.ravel(), at, at + BAND_ROWS)
                 for at in (np.arange(block.num_rows) * _REGISTERS + b * BAND_ROWS for b in range(BANDS))

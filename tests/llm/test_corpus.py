@@ -81,6 +81,13 @@ def test_near_duplicates(docs, empty):
     assert near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_with_a_repeated_line(spark):
+    base = _prose(9, 600)
+    rows = [(1, " ".join(base)), (2, " ".join(base + base[300:310] * 100)), (3, " ".join(_prose(10, 600)))]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "x long, y long")
     got = {r.id: r.component for r in connected_components(chain).collect()}
