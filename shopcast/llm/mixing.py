@@ -71,12 +71,18 @@ def mix_sources(
     agree. Repeated rows draw the same key and are told apart by nothing, so
     either may be taken first.
     """
+    return _rows_with_copies(docs, doc_id, text, source, seed).drop("_row")
+
+
+def _rows_with_copies(docs: DataFrame, doc_id: str, text: str, source: str, seed: int = 17) -> DataFrame:
+    """The columns of ``mix_sources`` and ``_row``, the whole row that they belong to."""
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(1 << 52)) + F.lit(0.5)
     rows = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.col(source).alias("source"),
         word_count(text).alias("size"),
         (-F.log(draw / F.lit(float(1 << 52))) / text_quality(text)).alias("_key"),
+        F.struct("*").alias("_row"),
     )
     # The quality weights are at most 1, so exp(-key) spreads the keys over (0, 1).
     rows = rows.withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * SLICES).cast("int"))
@@ -96,18 +102,11 @@ def mix_sources(
     # A document that crosses the target is taken if that comes nearer to it than leaving it out.
     taken = F.col("_before") + F.col("_in_slice") + F.col("size") / 2 < left
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", (passes + taken.cast("int")).cast("int").alias("copies")
+        "doc_id", "source", "size", "source_size", "target", (passes + taken.cast("int")).cast("int").alias("copies"), "_row"
     )
 
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken.
-
-    Rows that share an id are taken as often as any of them; rows without an
-    id or of no copies are left out.
-    """
-    copies = mix_sources(docs, doc_id, text, source).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    copies = copies.where("_copies > 0").withColumnRenamed("doc_id", "_taken")
-    joined = docs.join(copies, docs[doc_id] == copies["_taken"])
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    """The mix itself: the rows of ``docs``, with or without an id, each as often as it is taken."""
+    taken = _rows_with_copies(docs, doc_id, text, source).where("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

@@ -153,6 +153,9 @@ def test_mix_comes_near_its_targets(spark, empty):
     assert abs(by.target.sum() - mix["size"].sum()) < 1e-6 and (by.taken - by.target).abs().max() <= 20
     assert mix.copies.max() <= 3 and len(mix) == 700
     assert mixed_documents(frame).count() == mix.copies.sum()
+    unnamed = frame.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
+    mixed = mixed_documents(unnamed)
+    assert mixed.columns == frame.columns and mixed.count() == mix_sources(unnamed).agg(F.sum("copies")).first()[0]
     assert mix_sources(empty).count() == 0
 
 
