@@ -227,7 +227,18 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents whose class is another's id; rows without an id stay."""
-    classes = near_duplicate_classes(docs, doc_id, text)
-    copies = classes.where(F.col(doc_id) != F.col("class_id")).select(doc_id)
-    return docs.join(copies, doc_id, "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group of near duplicates: that of the smallest id, or one without an id if none has any.
+
+    A document is known by its id and text together. So repeated rows are one
+    document, as are equal texts without an id, while different texts under
+    one id are compared like any others.
+    """
+    keyed = docs.withColumn("_document", F.xxhash64(doc_id, text))
+    rows = keyed.groupBy("_document").agg(F.min(doc_id).alias("_id"), F.count("*").alias("_rows"))
+    order = F.struct(F.col("_id").isNull().alias("_unnamed"), "_id", "_document", "_rows")
+    firsts = near_duplicate_classes(keyed, "_document", text).join(rows, "_document").groupBy("class_id").agg(
+        F.min(order).alias("_first")
+    )
+    kept = keyed.join(firsts.select("_first._document", "_first._rows").checkpoint(), "_document")
+    once = kept.where("_rows > 1").dropDuplicates(["_document"])
+    return kept.where("_rows = 1").union(once).select(*docs.columns)

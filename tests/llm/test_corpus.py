@@ -15,7 +15,7 @@ from shopcast.llm import byte_pairs, neighbours, token_counts
 from shopcast.llm.components import connected_components
 from shopcast.llm.fingerprints import add_fingerprint, likeness
 from shopcast.llm.mixing import mix_sources, mixed_documents
-from shopcast.llm.near_duplicates import near_duplicate_classes
+from shopcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from shopcast.llm.neighbours import nearest
 from shopcast.llm.quality import KEEP, score_quality
 from shopcast.llm.range_coder import compress, decompress
@@ -88,6 +88,13 @@ def test_near_duplicates_with_a_repeated_line(spark):
     assert got == {1: 1, 2: 1, 3: 3}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(_prose(seed, 200)) for seed in (11, 12, 13))
+    rows = [(2, a + " end"), (1, a), (1, a), (None, a), (None, b), (None, b), (1, c), (3, None), (4, None)]
+    got = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (None, b), (1, c), (3, None), (4, None)], key=str)
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "x long, y long")
     got = {r.id: r.component for r in connected_components(chain).collect()}
