@@ -9,6 +9,7 @@ are the tokens of its chunks, one after the other.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from shopcast.llm.words import SEPARATOR, text_buffer
 # Last two bytes of the white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACES = np.zeros(65536, bool)
 _WIDE_SPACES[[0xC285, 0xC2A0, 0x9A80, *range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x80AF, 0x819F]] = True
+_ALPHANUMERIC = np.isin(np.arange(256), [*map(ord, ascii_letters + digits)])
+_MARK = np.isin(np.arange(256), [*map(ord, punctuation)])
 
 
 @dataclass
@@ -27,7 +30,9 @@ class Chunks:
     first: np.ndarray  # each text's first chunk, and the number of chunks
 
 
-def split_chunks(column: pa.Array) -> Chunks:
+def split_chunks(column: pa.Array, at_marks: bool = False) -> Chunks:
+    """The chunks of each text; ``at_marks`` also cuts between an ASCII letter or digit and a punctuation mark
+    after it, where these tokenizers always do, so that fewer chunks differ."""
     data, offsets = text_buffer(column)
     space = SEPARATOR[data]
     cut = np.zeros(len(data) + 1, bool)
@@ -35,6 +40,8 @@ def split_chunks(column: pa.Array) -> Chunks:
     if len(data) > 2:
         pair = (data[:-2].astype(np.uint16) << 8) | data[1:-1]
         cut[2:-1] &= ~_WIDE_SPACES[pair]
+    if at_marks:
+        cut[1:-1] |= _ALPHANUMERIC[data[:-1]] & _MARK[data[1:]]
     cut[offsets] = True
     cut[-1] = False
     start = np.flatnonzero(cut)

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.llm.byte_pairs import decode, encode
+from shopcast.llm.collocations import collocations
+from shopcast.llm.filter_audit import audit_filters
 from shopcast.llm.mixing import mix_sources
 from shopcast.llm.near_duplicates import near_duplicate_classes
 from shopcast.llm.neighbours import nearest
+from shopcast.llm.packing import pack_documents
 from shopcast.llm.quality import KEEP, score_quality
 from shopcast.llm.repeated_passages import remove_repeated_passages
 from shopcast.llm.sharding import assign_shards
@@ -77,3 +80,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth vector."""
     return nearest(_read(spark, tables_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    return pack_documents(_read(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each language's documents, in every order of the filters."""
+    return audit_filters(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most often compared with apart."""
+    return collocations(_read(spark, tables_dir, "documents"))
