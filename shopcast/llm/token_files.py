@@ -9,10 +9,8 @@ can be read in any order and by any number of tasks.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,61 +19,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopcast.llm.chunks import gather, int_lists, split_chunks
+from shopcast.llm.chunk_coder import chunk_coder
+from shopcast.llm.chunks import int_lists
 from shopcast.llm.range_coder import compress, decompress
 from shopcast.llm.words import blocks
 
 BLOCK_TOKENS = 1 << 21
 TEXT_BLOCK = 16 << 20
 END = 2
-JOINED = 500  # chunks that go to the tokenizer as one text
 SCHEMA = "part int, block int, n_tokens bigint, documents binary, payload binary"
 
 
-def _chunk_ids(distinct: list[bytes], tokenizer: Tokenizer, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Joined token ids of the chunks, and where each chunk's begin.
-
-    Many chunks go to the tokenizer as one text, since tokens never span two
-    of them; ``widths``, the tokens' bytes, tell the chunks apart again. Chunks
-    without white space in front, or with some at the end, go alone.
-    """
-    text = [c.decode() for c in distinct]
-    plain = np.array([c[:1] in b" \n\t\r" and not t[-1].isspace() for c, t in zip(distinct, text, strict=True)], bool)
-    order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]).astype(np.int64)
-    split = int(plain.sum())
-    texts = ["".join(text[i] for i in order[a : min(a + JOINED, split)]) for a in range(0, split, JOINED)]
-    coded = [x.ids for x in tokenizer.encode_batch_fast(texts + [text[i] for i in order[split:]], add_special_tokens=False)]
-    values = np.fromiter(chain.from_iterable(coded), np.int32, sum(map(len, coded)))
-    byte_ends = np.cumsum([len(distinct[i]) for i in order])
-    ends = np.append(0, np.searchsorted(np.cumsum(widths[values]), byte_ends) + 1)
-    back = np.empty(len(order), np.int64)
-    back[order] = np.arange(len(order))
-    return gather(values, ends, back)
-
-
-def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document ids, lengths and joined token ids of each block of texts; every document ends with ``END``."""
-    widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, number in tokenizer.get_vocab().items():
-        widths[number] = len(token)  # byte-level tokens are written with one character a byte
-    for block in blocks(batches, "text", TEXT_BLOCK):
-        chunks = split_chunks(block.column("text"))
-        values, ends = _chunk_ids(chunks.distinct, tokenizer, widths)
-        values, ends = np.append(values, END), np.append(ends, len(values) + 1)
-        wanted = np.insert(chunks.index.astype(np.int64), chunks.first[1:], len(ends) - 2)
-        ids, at = gather(values, ends, wanted)
-        last = at[chunks.first + np.arange(len(chunks.first))]
-        yield block.column("doc_id").to_numpy(zero_copy_only=False), np.diff(last), ids
-
-
 def _write_blocks(tokenizer_json, alphabet: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        coder = chunk_coder(tokenizer_json.value)
         part, number = TaskContext.get().partitionId(), 0
-        for doc_ids, lengths, ids in _encoded(batches, tokenizer):
-            ends = np.cumsum(lengths)
+        for block in blocks(batches, "text", TEXT_BLOCK):
+            doc_ids = block.column("doc_id").to_numpy(zero_copy_only=False)
+            ids, at = coder.encode(block.column("text"), END)
+            lengths, ends = np.diff(at), at[1:]
             row = 0
             while row < len(doc_ids):
                 begin = ends[row] - lengths[row]
