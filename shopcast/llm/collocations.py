@@ -1,10 +1,11 @@
 """Phrases whose words occur together far more often than chance, per language.
 
-Phrases are counted in three passes over the texts. The first two count words
-and word pairs by their hashes and keep those that occur often enough as a
-bitmap of limited size. A phrase can't be more frequent than the pairs in it,
-so the third pass counts, word for word, only phrases whose pairs are all
-marked. A full bitmap marks too much, which costs time but changes no count.
+Phrases are counted in four passes over the texts. The first three count words,
+word pairs and longer phrases by short hashes, and keep those that occur often
+enough as a bitmap of limited size. A phrase can't be more frequent than its
+words or pairs, so each pass counts only what the passes before have left. The
+last one counts the remaining phrases word for word. Equal hashes or a full
+bitmap mark too much, which costs time but changes no count.
 
 The counts are then read as sorted streams: once in the order of the phrases'
 leading parts and once in that of their trailing parts. Each phrase meets the
@@ -14,10 +15,11 @@ memory. The same pass tells which parts never occur outside a longer phrase.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ TOP = 2000  # phrases reported for each language
 NO_LANGUAGE = "und"
 BLOCK = 4 << 20
 MOST_BITS = 1 << 28
+KEY_BYTES = 5
+HELD = 3_000_000  # counts that a task gathers before it passes them on
 
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _BETWEEN = _BREAK | np.isin(np.arange(256), [0x20, 0x09])
@@ -69,85 +73,106 @@ def _marked(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _pairs(found: W.Words, hashes: np.ndarray, salt: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First words and keys of the word pairs whose words are both marked as common."""
-    usual = _marked(W.mix(hashes ^ salt), common)
-    at = W.window_starts(found.first, 2)
-    at = at[usual[at] & usual[at + 1]]
-    return at, W.mix(W.stretch_hashes(hashes, at, at + 2) ^ salt[at])
+def _keys(hashes: np.ndarray, salt: np.ndarray, begin: np.ndarray, length: int) -> np.ndarray:
+    """Keys of ``KEY_BYTES`` bytes for the phrases of ``length`` words that begin at the given words."""
+    whole = W.stretch_hashes(hashes, begin, begin + length) ^ salt[begin]
+    return W.mix(whole) >> np.uint64(64 - 8 * KEY_BYTES)
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    key, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in W.blocks(batches, "text", BLOCK):
-        _, hashes, salt, _, _ = _read(block)
-        yield _counted(W.mix(hashes ^ salt))
+def _likely(found: W.Words, hashes: np.ndarray, salt: np.ndarray, length: int, marks: list) -> np.ndarray:
+    """First words of the phrases of ``length`` words that all passes so far leave.
 
+    ``marks`` holds the bitmaps of frequent words, pairs and longer phrases, as far as they are known.
+    """
+    begin = np.arange(len(hashes))
+    for size, bitmap in enumerate(marks[:2], 1):
+        if size <= length:
+            inner = W.window_starts(found.first, size)
+            good = np.zeros(len(hashes) + length, np.int64)
+            good[inner[_marked(_keys(hashes, salt, inner, size), bitmap.value)]] = 1
+            run = np.append(0, np.cumsum(good))
+            steps = length - size + 1
+            begin = begin[run[begin + steps] - run[begin] == steps]
+    if not marks:
+        begin = W.window_starts(found.first, length)
+    if length > 2 and len(marks) > 2:
+        begin = begin[_marked(_keys(hashes, salt, begin, length), marks[2].value)]
+    return begin
+
+
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their counts, added up."""
+    key, n = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.argsort(key, kind="stable")
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return key[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def _bytes(values: np.ndarray, width: int) -> np.ndarray:
+    """The numbers' bytes, all highest ones first, so that sorted numbers compress well."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T[8 - width :].ravel()
+
+
+def _numbers(data: np.ndarray, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, 8 - width :] = data.reshape(width, -1).T
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
+def _count_keys(lengths: range, marks: list, least: int, buckets: int) -> Callable:
+    """Counts of the likely phrases' keys: for each range of keys one row that holds them in order."""
+
+    def rows(held: list) -> Iterator[pa.RecordBatch]:
+        key, n = _merged(held)
+        bounds = np.arange(buckets + 1, dtype=np.uint64) * np.uint64((1 << 8 * KEY_BYTES) // buckets)
+        at = np.searchsorted(key, bounds)
+        full = np.flatnonzero(np.diff(at))
+        packed = [(_bytes(key[at[i] : at[i + 1]], KEY_BYTES), _bytes(n[at[i] : at[i + 1]], 4)) for i in full]
+        columns = [pa.array(full), *(pa.array([x[k].tobytes() for x in packed], pa.binary()) for k in (0, 1))]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "counts"])
 
-def _count_pairs(common_words):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for block in W.blocks(batches, "text", BLOCK):
             found, hashes, salt, _, _ = _read(block)
-            yield _counted(_pairs(found, hashes, salt, common_words.value)[1])
+            keys = [_keys(hashes, salt, _likely(found, hashes, salt, k, marks), k) for k in lengths]
+            key, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+            held.append((key, np.minimum(n, least)))
+            if sum(len(key) for key, _ in held) > HELD:
+                yield from rows(held)
+                held = []
+        if held:
+            yield from rows(held)
 
     return run
 
 
-def _count_phrases(common_words, common_pairs, longest: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in W.blocks(batches, "text", BLOCK):
-            found, hashes, salt, languages, number = _read(block)
-            raw = found.data.tobytes()
-            # The number of all words of a language stands under the empty phrase.
-            lang, phrase, size, count = [np.arange(len(languages))], [b""] * len(languages), [], []
-            size.append(np.zeros(len(languages), np.int32))
-            count.append(np.bincount(number, minlength=len(languages)))
-            at, keys = _pairs(found, hashes, salt, common_words.value)
-            linked = np.zeros(len(hashes) + longest, np.int64)
-            linked[at[_marked(keys, common_pairs.value)]] = 1
-            links = np.append(0, np.cumsum(linked))
-            for k in range(1, longest + 1):
-                if k == 1:
-                    begin = np.flatnonzero(_marked(W.mix(hashes ^ salt), common_words.value))
-                else:
-                    begin = np.flatnonzero(links[k - 1 : k - 1 + len(hashes)] - links[: len(hashes)] == k - 1)
-                key = W.mix(W.stretch_hashes(hashes, begin, begin + k) ^ salt[begin])
-                _, one, n = np.unique(key, return_index=True, return_counts=True)
-                begin = begin[one]
-                from_, to = found.start[begin[:, None] + np.arange(k)], found.end[begin[:, None] + np.arange(k)]
-                phrase += [
-                    b" ".join([raw[a:b] for a, b in zip(x, y, strict=True)])
-                    for x, y in zip(from_.tolist(), to.tolist(), strict=True)
-                ]
-                lang.append(number[begin])
-                size.append(np.full(len(begin), k, np.int32))
-                count.append(n)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    languages.take(pa.array(np.concatenate(lang))),
-                    pa.array(phrase, pa.binary()).cast(pa.string()),
-                    pa.array(np.concatenate(size)),
-                    pa.array(np.concatenate(count).astype(np.int64)),
-                ],
-                ["lang", "phrase", "words", "n"],
-            )
+def _often(least: int) -> Callable[[pa.Table], pa.Table]:
+    """The keys of one range whose counts add up to ``least``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        packed = [[np.frombuffer(x.as_buffer(), np.uint8) for x in table.column(c)] for c in ("keys", "counts")]
+        key, n = _merged([(_numbers(k, KEY_BYTES), _numbers(c, 4)) for k, c in zip(*packed, strict=True)])
+        return pa.table({"key": key[n >= least].astype(np.int64)})
 
     return run
 
 
-def _bitmap(counted: DataFrame, least: int) -> np.ndarray:
-    """A bitmap that marks every key counted ``least`` times, about one bit in 16, of at most ``MOST_BITS`` bits."""
-    keys = counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key").checkpoint()
+def _buckets(texts: DataFrame) -> int:
+    """A power of two that grows with the input, so that no bucket holds more than a task's share of it."""
+    return 1 << (4 * texts.rdd.getNumPartitions() - 1).bit_length()
+
+
+def _frequent(texts: DataFrame, lengths: range, marks: list, least: int) -> np.ndarray:
+    """A bitmap that marks every key counted ``least`` times, about one bit in 32, of at most ``MOST_BITS`` bits."""
+    counted = texts.mapInArrow(_count_keys(lengths, marks, least, _buckets(texts)), "bucket bigint, keys binary, counts binary")
+    keys = counted.groupBy("bucket").applyInArrow(_often(least), "key bigint").checkpoint()
     bits = 1 << 10
-    while bits < min(16 * keys.count(), MOST_BITS):
+    while bits < min(32 * keys.count(), MOST_BITS):
         bits *= 2
-    bit = F.col("key").bitwiseAND(F.lit(bits - 1))
-    cells = keys.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast((key & {bits - 1}) & 63 as int))")).alias("marks")
+    cells = keys.groupBy(F.shiftright(F.col("key").bitwiseAND(F.lit(bits - 1)), 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("marks")
     )
     found = cells.toArrow()
     out = np.zeros(bits // 64, np.uint64)
@@ -155,6 +180,74 @@ def _bitmap(counted: DataFrame, least: int) -> np.ndarray:
     return out
 
 
+PHRASES = "lang array<string>, phrase array<string>, words array<int>, n array<bigint>"
+
+
+def _summed(phrases: pa.Table) -> pa.Table:
+    by = [c for c in phrases.column_names if c != "n"]
+    return phrases.group_by(by).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
+
+def _phrases(block: pa.RecordBatch, marks: list, longest: int, buckets: int) -> pa.Table:
+    """Counts of the block's likely phrases, and of all words of each language under the empty phrase."""
+    found, hashes, salt, languages, number = _read(block)
+    raw = found.data.tobytes()
+    bucket, lang = [np.zeros(len(languages), np.int64)], [np.arange(len(languages))]
+    phrase, size = [b""] * len(languages), [np.zeros(len(languages), np.int32)]
+    count = [np.bincount(number, minlength=len(languages))]
+    for k in range(1, longest + 1):
+        begin = _likely(found, hashes, salt, k, marks)
+        key = W.mix(W.stretch_hashes(hashes, begin, begin + k) ^ salt[begin])
+        key, one, n = np.unique(key, return_index=True, return_counts=True)
+        begin = begin[one]
+        from_, to = found.start[begin[:, None] + np.arange(k)], found.end[begin[:, None] + np.arange(k)]
+        phrase += [
+            b" ".join([raw[a:b] for a, b in zip(x, y, strict=True)]) for x, y in zip(from_.tolist(), to.tolist(), strict=True)
+        ]
+        bucket.append((key % np.uint64(buckets)).astype(np.int64))
+        lang.append(number[begin])
+        size.append(np.full(len(begin), k, np.int32))
+        count.append(n)
+    columns = [languages.take(pa.array(np.concatenate(lang))), pa.array(phrase, pa.binary()).cast(pa.string())]
+    columns = [np.concatenate(bucket), *columns, np.concatenate(size), np.concatenate(count).astype(np.int64)]
+    return pa.table(columns, ["bucket", "lang", "phrase", "words", "n"])
+
+
+def _count_phrases(marks: list, longest: int, buckets: int) -> Callable:
+    """The phrases of each task, counted and in order; one row for each bucket of them."""
+
+    def rows(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        counted = _summed(pa.concat_tables(held)).sort_by([("bucket", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        bucket, first = np.unique(counted["bucket"].to_numpy(), return_index=True)
+        ends = pa.array(np.append(first, counted.num_rows).astype(np.int32))
+        names = ["lang", "phrase", "words", "n"]
+        lists = [pa.ListArray.from_arrays(ends, counted[c].combine_chunks()) for c in names]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), *lists], ["bucket", *names])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for block in W.blocks(batches, "text", BLOCK):
+            held.append(_phrases(block, marks, longest, buckets))
+            if sum(t.num_rows for t in held) > HELD // 3:
+                yield from rows(held)
+                held = []
+        if held:
+            yield from rows(held)
+
+    return run
+
+
+def _add_up(least: int) -> Callable[[pa.Table], pa.Table]:
+    """One bucket's phrases that all tasks together counted ``least`` times."""
+
+    def run(table: pa.Table) -> pa.Table:
+        names = ["lang", "phrase", "words", "n"]
+        total = _summed(pa.table([pc.list_flatten(table[c]) for c in names], names))
+        return total.filter((pc.field("n") >= least) | (pc.field("words") == 0)).select(names)
+
+    return run
+
+
 def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
@@ -163,15 +256,13 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     spark = docs.sparkSession
     shared_dir(spark)
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).cast("string").alias("lang"), "text")
-    words = _bitmap(texts.mapInArrow(_count_words, "key bigint, n bigint"), least)
-    words_in = spark.sparkContext.broadcast(words)
-    pairs = _bitmap(texts.mapInArrow(_count_pairs(words_in), "key bigint, n bigint"), least)
-    pairs_in = spark.sparkContext.broadcast(pairs)
-    counted = texts.mapInArrow(
-        _count_phrases(words_in, pairs_in, longest), "lang string, phrase string, words int, n bigint"
-    )
-    totals = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return totals.where((F.col("n") >= least) | (F.col("words") == 0)).checkpoint()
+    marks = []
+    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        marks.append(spark.sparkContext.broadcast(_frequent(texts, lengths, marks, least)))
+    buckets = _buckets(texts)
+    counted = texts.mapInArrow(_count_phrases(marks, longest, buckets), f"bucket bigint, {PHRASES}")
+    totals = counted.groupBy("bucket").applyInArrow(_add_up(least), "lang string, phrase string, words int, n bigint")
+    return totals.checkpoint()
 
 
 def _part(first: Column, length: Column) -> Column:
