@@ -2,11 +2,12 @@
 
 1. **Labellers.** Simple rules look at a text (shouting, symbols, repeated
    words, broken lines, insults ...) and vote reject, accept or nothing.
-2. **Weak-label model.** Expectation-maximisation over the counts of all vote
-   patterns estimates how often each labeller is right on documents of either
-   kind, and from that the probability that a document is bad. The rules are
-   written to be precise, so their rate of wrong rejections is held below
-   ``MOST_WRONG``; what a rule misses is free.
+   Two of them look for abuse: one by a list of insults, one by words learnt
+   from examples.
+2. **Weak-label model.** Documents are good, garbled, repetitive or abusive.
+   Expectation-maximisation over the counts of all vote patterns estimates how
+   often each labeller rejects documents of each kind, and from that the
+   probability that a document is bad.
 3. **Scorer.** A logistic model over hashed features (a text's different words
    and its levels of the signals above) learns these probabilities from
    ``SAMPLE`` documents, and scores every document.
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +31,7 @@ from shopcast.llm import words as W
 SAMPLE = 10_000
 LABELLED = 20_000
 STEM = 4
-MOST_WRONG = 0.002
+TYPICAL = 0.02  # share of the toxic examples that a word must occur in to be taken for an insult
 FEATURE_BITS = 18
 KEEP = 0.3  # documents of at least this quality are kept
 CLEARLY = 5.0  # standard deviations from chance
@@ -52,7 +53,9 @@ _FOLDED[65:91] = _FOLDED[97:123]
 
 # Signal, and the levels between which it takes on a new feature. The labellers vote by two of them.
 LEVELS = (0.005, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.75)
-SIGNALS = ("shouting", "symbols", "repeats", "bars", "marked", "insults")
+SIGNALS = ("shouting", "symbols", "repeats", "bars", "marked", "insults", "learnt insults")
+# The kind of bad document that each signal's labeller looks for: garbled, repetitive or abusive.
+KIND = np.array([1, 1, 2, 1, 1, 3, 3])
 
 
 def _cores(found: W.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +83,18 @@ def known_insults() -> np.ndarray:
     return _cores(W.find_words(pa.array([" ".join(INSULTS)])))[0]
 
 
+def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each text's smallest hash of three words in a row (or of all, if fewer), which near copies mostly share."""
+    for block in W.blocks(batches, "text"):
+        found = W.find_words(block.column("text"))
+        hashes, at = found.hashes(), W.window_starts(found.first, 3)
+        whole = W.stretch_hashes(hashes, found.first[:-1], found.first[1:])
+        smallest = np.where(np.diff(found.first) < 3, whole, np.uint64(2**64 - 1))
+        np.minimum.at(smallest, found.text_of[at], W.stretch_hashes(hashes, at, at + 3))
+        columns = [*(block.column(n) for n in ("text", "toxic")), pa.array(smallest.view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["text", "toxic", "signature"])
+
+
 def _words_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in W.blocks(batches, "text"):
         found = W.find_words(block.column("text"))
@@ -90,32 +105,43 @@ def _words_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         key, row = key[order], row[order]
         fresh = np.ones(len(key), bool)
         fresh[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
-        key, row = key[fresh & (key != 0)], row[fresh & (key != 0)]
+        fresh &= key != 0
+        # The key 0 stands for the texts themselves.
+        key = np.append(key[fresh], np.zeros(block.num_rows, np.uint64))
+        row = np.append(row[fresh], np.arange(block.num_rows))
         word, number = np.unique(key, return_inverse=True)
         bad = np.bincount(number, toxic[row], len(word)).astype(np.int64)
         columns = [word.view(np.int64), bad, np.bincount(number, minlength=len(word)) - bad]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "toxic", "clean"])
 
 
-def learn_insults(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Hashes of the words and word stems that only toxic documents use, beside the known insults.
+def learn_insults(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> np.ndarray:
+    """Hashes of the words and word stems that many toxic documents use and hardly any other.
 
     ``labels`` has a ``toxic`` flag for some of the documents, by ``doc_id``;
-    about ``LABELLED`` of them are read. Without toxic examples only the known
-    insults remain.
+    about ``labelled`` of them are read. Copies and most near copies count once,
+    and a word must be in a share of ``TYPICAL`` of all toxic texts, so that
+    copies of one text don't make insults of its rare words.
     """
     flagged = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, LABELLED / max(flagged.count(), 1))
+    share = min(1.0, labelled / max(flagged.count(), 1))
     flagged = flagged.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     texts = docs.select("doc_id", "text").join(flagged, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    signed = texts.mapInArrow(_signed, "text string, toxic int, signature bigint")
+    texts = signed.groupBy("signature").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).drop("signature")
     counted = texts.mapInArrow(_words_by_label, "word bigint, toxic bigint, clean bigint").groupBy("word")
     told = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    rows = told.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("clean") * 50 <= F.col("toxic"))).collect()
-    return np.union1d(known_insults(), np.array([r.word for r in rows], np.int64).view(np.uint64))
+    often = told.where((F.col("toxic") >= LEAST_DOCUMENTS) & ((F.col("clean") * 50 <= F.col("toxic")) | (F.col("word") == 0)))
+    examples = F.sum(F.when(F.col("word") == 0, F.col("toxic"))).over(Window.partitionBy())
+    rows = often.withColumn("examples", examples).where((F.col("word") != 0) & (F.col("toxic") >= TYPICAL * F.col("examples")))
+    return np.array([r.word for r in rows.collect()], np.int64).view(np.uint64)
 
 
-def signals(found: W.Words, insults: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The signals of each text, one column each, and the words' hashes (0: no letters)."""
+def signals(found: W.Words, insults: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The signals of each text, one column each, and the words' hashes (0: no letters).
+
+    ``insults`` holds the listed and the learnt ones.
+    """
     texts = len(found.first) - 1
     row, n = found.text_of, np.maximum(np.diff(found.first), 1)
     text_of_byte = np.repeat(np.arange(texts), np.diff(found.offsets))
@@ -129,7 +155,8 @@ def signals(found: W.Words, insults: np.ndarray) -> tuple[np.ndarray, np.ndarray
     cores, has = _cores(found)
     again = np.zeros(len(row), bool)
     again[1:] = has[1:] & (cores[1:] == cores[:-1]) & (row[1:] == row[:-1])
-    abusive = np.isin(cores, insults) | np.isin(_stems(found), insults)
+    listed, learnt = insults
+    abusive = np.isin(cores, listed), np.isin(cores, learnt) | np.isin(_stems(found), learnt)
     last = found.data[found.end - 1] if len(row) else np.zeros(0, np.uint8)
     out = [
         bytes_of(_UPPER) / np.maximum(bytes_of(_CASED), 1),
@@ -137,18 +164,18 @@ def signals(found: W.Words, insults: np.ndarray) -> tuple[np.ndarray, np.ndarray
         share_of_words(again),
         share_of_words(~has),
         share_of_words(has & _SYMBOL[last]),
-        np.minimum(np.bincount(row[abusive], minlength=texts) * 0.1, 1.0),
+        *(np.minimum(np.bincount(row[which], minlength=texts) * 0.1, 1.0) for which in abusive),
     ]
     return np.stack(out, 1), cores
 
 
 # From which value each signal speaks for rejection, and up to which one for acceptance (none: the insult
 # rule says nothing about texts without insults).
-REJECT = np.array([0.5, 0.05, 0.15, 0.1, 0.15, 0.1])
-ACCEPT = np.array([0.3, 0.02, 0.08, 0.05, 0.08, -1.0])
+REJECT = np.array([0.5, 0.05, 0.15, 0.1, 0.15, 0.1, 0.1])
+ACCEPT = np.array([0.3, 0.02, 0.08, 0.05, 0.08, -1.0, -1.0])
 
 
-def _votes(text: str, insults: np.ndarray):
+def _votes(text: str, insults: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in W.blocks(batches, text):
             levels, _ = signals(W.find_words(block.column(text)), insults)
@@ -163,28 +190,25 @@ def labeller_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
     """Estimate by expectation-maximisation from vote patterns (0 none, 1 accept, 2 reject) and their counts.
 
     Returns the probability that a document of each pattern is bad, and each
-    labeller's rate of rejections among good (column 0) and bad documents (column 1).
+    labeller's rate of rejections among good documents and each bad kind (columns).
     """
     voted, reject = patterns > 0, patterns == 2
-    bad = np.where(reject.any(axis=1), 0.9, 0.05)
-    rates = np.zeros((patterns.shape[1], 2))
+    # A labeller that only ever rejects says nothing by its silence, so its rate is that of all documents.
+    voted = voted | ~(patterns == 1).any(axis=0)
+    start = np.stack([~reject.any(axis=1), *(reject[:, KIND == k].any(axis=1) for k in range(1, KIND.max() + 1))], 1) + 0.05
+    kind = start / start.sum(axis=1, keepdims=True)
+    rates = np.zeros((patterns.shape[1], kind.shape[1]))
     for _ in range(rounds):
-        for side, weight in enumerate((1 - bad, bad)):
-            mass = counts * weight
-            rates[:, side] = ((mass @ reject) + 0.01) / ((mass @ voted) + 0.02)
-        # A labeller that only ever rejects says nothing by its silence, so its rate is that of all documents.
-        silent = ~(patterns == 1).any(axis=0)
-        for side, weight in enumerate((1 - bad, bad)):
-            rates[silent, side] = ((counts * weight) @ reject + 0.01)[silent] / ((counts * weight).sum() + 0.02)
-        rates[:, 0] = np.minimum(rates[:, 0], MOST_WRONG)
-        rates = np.clip(rates, 1e-4, 1 - 1e-4)
-        prior = np.clip((counts @ bad) / max(counts.sum(), 1), 0.01, 0.99)
-        log = np.log([1 - prior, prior])[None, :] + reject @ np.log(rates) + (voted & ~reject) @ np.log(1 - rates)
-        bad = 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -50, 50)))
-    return bad, rates
-
-
-def _features(found: W.Words, insults: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        mass = counts[:, None] * kind
+        rates = np.clip((reject.T @ mass + 0.01) / (voted.T @ mass + 0.02), 1e-4, 1 - 1e-4)
+        prior = np.clip(mass.sum(axis=0) / max(counts.sum(), 1), 1e-3, 1)
+        log = np.log(prior) + reject @ np.log(rates) + (voted & ~reject) @ np.log(1 - rates)
+        kind = np.exp(log - log.max(axis=1, keepdims=True))
+        kind /= kind.sum(axis=1, keepdims=True)
+    return 1 - kind[:, 0], rates
+
+
+def _features(found: W.Words, insults: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row and hashed feature of each text's different words and signal levels, and the signals."""
     levels, cores = signals(found, insults)
     texts = len(levels)
@@ -197,7 +221,7 @@ def _features(found: W.Words, insults: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return both >> FEATURE_BITS, both & ((1 << FEATURE_BITS) - 1), levels
 
 
-def _training_rows(text: str, insults: np.ndarray):
+def _training_rows(text: str, insults: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in W.blocks(batches, text):
             row, feature, levels = _features(W.find_words(block.column(text)), insults)
@@ -241,7 +265,7 @@ def fit_scorer(rows: list[np.ndarray], bad: np.ndarray, rounds: int = 300) -> np
     return weights
 
 
-def _scores(names: list[str], text: str, weights, insults: np.ndarray):
+def _scores(names: list[str], text: str, weights, insults: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = weights.value
         for block in W.blocks(batches, text):
@@ -253,13 +277,13 @@ def _scores(names: list[str], text: str, weights, insults: np.ndarray):
     return run
 
 
-def train(docs: DataFrame, text: str, insults: np.ndarray) -> np.ndarray:
-    """Weights of the scorer, learnt from the votes on all ``docs`` and a hashed sample of about ``SAMPLE`` texts."""
+def train(docs: DataFrame, text: str, insults: tuple[np.ndarray, np.ndarray], sample_size: int = SAMPLE) -> np.ndarray:
+    """Weights of the scorer, learnt from the votes on all ``docs`` and a hashed sample of about ``sample_size`` texts."""
     counted = docs.select(text).mapInArrow(_votes(text, insults), "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n").alias("n"))
     found = {r.pattern: r.n for r in counted.collect()}
     pattern, counts = np.array(sorted(found), np.int64), np.array([found[k] for k in sorted(found)], float)
     bad, _ = labeller_model(pattern[:, None] // 3 ** np.arange(len(SIGNALS)) % 3, counts)
-    share = min(1.0, SAMPLE / max(counts.sum(), 1))
+    share = min(1.0, sample_size / max(counts.sum(), 1))
     drawn = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(1 << 30)) < int(share * (1 << 30))
     # Equal texts are drawn together, so one of each is enough, and a large group of copies can't fill the sample.
     sample = docs.select(text).where(drawn).distinct().mapInArrow(_training_rows(text, insults), "pattern bigint, features binary")
@@ -268,17 +292,24 @@ def train(docs: DataFrame, text: str, insults: np.ndarray) -> np.ndarray:
     return fit_scorer([np.frombuffer(r.features, np.int32) for r in rows], np.array([chance[r.pattern] for r in rows]))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame | None = None, text: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    text: str = "text",
+    labelled: int = LABELLED,
+    sample_size: int = SAMPLE,
+) -> DataFrame:
     """``docs`` with ``quality``, the probability that a document is worth keeping.
 
-    The scorer is trained on ``docs`` themselves; ``labels`` only teach the
-    abuse labeller more insults (see ``learn_insults``). Null and empty texts
+    The scorer is trained on ``docs`` themselves, on about ``sample_size`` of
+    them; about ``labelled`` of the ``labels`` only teach one of the abuse
+    labellers its insults (see ``learn_insults``). Null and empty texts
     show none of the signals and score like ordinary short texts. A column
     named ``quality`` is replaced.
     """
-    insults = known_insults() if labels is None else learn_insults(docs, labels)
+    insults = known_insults(), np.zeros(0, np.uint64) if labels is None else learn_insults(docs, labels, labelled)
     kept = [f for f in docs.schema.fields if f.name != "quality"]
     names = [f.name for f in kept]
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text, insults))
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text, insults, sample_size))
     schema = T.StructType([*kept, T.StructField("quality", T.DoubleType())])
     return docs.select(*names).mapInArrow(_scores(names, text, shared, insults), schema)
