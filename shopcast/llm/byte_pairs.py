@@ -1,22 +1,28 @@
 """Byte-level BPE encoding and decoding by a rank file.
 
-Each block of documents is reduced to its distinct words (matches of the split
-pattern). Spark's higher-order functions fold the ranked merges over every
-word's bytes; the documents' ids are then put together from their words' ids.
-The block travels as one row, so nothing is shuffled.
+Spark's higher-order functions fold the ranked merges over the bytes of words
+(matches of the split pattern). The most frequent words of a sample are folded
+first, and only once; each block of documents is then reduced to those words
+that neither these nor the task's earlier blocks hold. The documents' ids are
+put together from their words' ids. The block travels as one row, so no text is
+shuffled.
 
 A token is written as one character (its rank plus ``SHIFT``), so a word is a
 short string, a pair is a substring of two, and a merge is a string
 replacement. The merge table is a literal: a list of small maps, found by the
-pair's hash.
+pair's hash. That fold takes the square of a word's length, so the merges of a
+word of over ``LONG_WORD`` characters are taken from a heap instead.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +45,10 @@ BLOCK = 3 << 20
 SHIFT = 256
 BUCKETS = 1 << 16
 LONG_WORD = 64
+MOST_RANKS = 0xD800 - SHIFT  # beyond are no characters
+KNOWN = 200_000
+REMEMBERED = 500_000  # words of a task, about 50 MB
+SAMPLE = 10_000
 _NONE = "￿"
 
 
@@ -88,57 +98,121 @@ def merged(word: Column, table: Column) -> Column:
     return F.aggregate(rounds, state(word, F.lit(False)), step, lambda end: end["s"])
 
 
-def _spanned(ranks: dict[bytes, int]) -> np.ndarray:
-    """Which pairs of adjacent bytes occur inside a token; between other pairs no merge can reach."""
-    inside = np.zeros((256, 256), bool)
-    for token in ranks:
-        for a, b in zip(token, token[1:], strict=False):
-            inside[a, b] = True
-    return inside
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a long word. A heap yields the adjacent pair of the lowest rank (ties: the first) in each step."""
+    size = len(word)
+    after, before = list(range(1, size + 1)), list(range(-1, size))
+    heap = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(heap)
+    while heap:
+        _, start, middle, end = heappop(heap)
+        if after[start] != middle or after[middle] != end:
+            continue  # one of the two has been merged since
+        after[start], after[middle], before[end] = end, -1, start
+        pairs = [(start, end, after[end])] if end < size else []
+        if start:
+            pairs.append((before[start], start, end))
+        for left, cut, right in pairs:
+            rank = ranks.get(word[left:right])
+            if rank is not None:
+                heappush(heap, (rank, left, cut, right))
+    ids, at = [], 0
+    while at < size:
+        ids.append(ranks[word[at : after[at]]])
+        at = after[at]
+    return ids
+
+
+def _symbols(words: Iterable[str], ranks: dict[bytes, int]) -> list[str]:
+    """The words as strings of one character for each byte."""
+    of_byte = {b: chr(ranks[bytes([b])] + SHIFT) for b in range(256)}
+    return [w.encode().decode("latin-1").translate(of_byte) for w in words]
+
+
+def _frequent_words(text: str, ranks_in):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = regex.compile(PATTERN).findall
+        for block in blocks(batches, text, BLOCK):
+            chunks = split_chunks(block.column(text))
+            times = np.bincount(chunks.index, minlength=len(chunks.distinct)).tolist()
+            count: Counter[str] = Counter()
+            for chunk, n in zip(chunks.distinct, times, strict=True):
+                for word in find(chunk.decode()):
+                    count[word] += n
+            often = [w for w in count if len(w) <= LONG_WORD]
+            columns = [often, _symbols(often, ranks_in.value), [count[w] for w in often]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, [pa.string(), pa.string(), pa.int64()])), ["word", "symbols", "n"])
 
+    return run
+
+
+def fold_frequent(docs: DataFrame, text: str, table: Column, ranks_in) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+    """Numbers of up to ``KNOWN`` frequent words, their joined ids, and where each word's begin.
+
+    Which words these are changes the work left for later, not its result, so about ``SAMPLE`` documents tell enough.
+    """
+    share = min(1.0, SAMPLE / max(docs.count(), 1))
+    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30)))
+    counted = sample.mapInArrow(_frequent_words(text, ranks_in), "word string, symbols string, n bigint")
+    often = counted.groupBy("word", "symbols").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(KNOWN)
+    found = often.repartition("word").select("word", merged(F.col("symbols"), table).alias("codes")).toArrow()
+    ids, at = _ids_of(found["codes"].combine_chunks())
+    return {w: k for k, w in enumerate(found["word"].to_pylist())}, ids, at
 
-def _to_words(text: str, others: list[str], ranks_in):
+
+def _ids_of(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Joined ids of all words, and where each word's begin."""
+    joined = "".join(codes.to_pylist()).encode("utf-16-le")
+    lengths = pc.utf8_length(codes).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.frombuffer(joined, np.uint16).astype(np.int32) - SHIFT, np.append(0, np.cumsum(lengths))
+
+
+def _to_words(text: str, others: list[str], ranks_in, known_in):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = ranks_in.value
+        ranks, known = ranks_in.value, known_in.value[0]
         find = regex.compile(PATTERN).findall
-        symbols = {b: chr(ranks[bytes([b])] + SHIFT) for b in range(256)}
-        inside = _spanned(ranks)
+        number: dict[str | int, int] = {}  # this task's words, and ids that are known already
         for block in blocks(batches, text, BLOCK):
             chunks = split_chunks(block.column(text))
-            number: dict[str, int] = {}
+            if len(number) > REMEMBERED:
+                number.clear()
+            before = len(number)
             words, ends = [], [0]
             for chunk in chunks.distinct:
                 for word in find(chunk.decode()):
-                    if len(word) <= LONG_WORD:
-                        words.append(number.setdefault(word, len(number)))
-                        continue
-                    raw = np.frombuffer(word.encode(), np.uint8)
-                    for part in np.split(raw, np.flatnonzero(~inside[raw[:-1], raw[1:]]) + 1):
-                        # Parts may break characters, so they are keyed by their bytes.
-                        words.append(number.setdefault(part.tobytes(), len(number)))
+                    if word in known:
+                        words.append(known[word])
+                    elif len(word) <= LONG_WORD:
+                        words.append(number.setdefault(word, len(known) + len(number)))
+                    else:
+                        words += [number.setdefault(i, len(known) + len(number)) for i in merge_long(word.encode(), ranks)]
                 ends.append(len(words))
+            new = list(islice(number, before, None))
+            symbols = iter(_symbols((w for w in new if isinstance(w, str)), ranks))
+            new = [next(symbols) if isinstance(w, str) else chr(w + SHIFT) for w in new]
             rest = pa.RecordBatch.from_arrays([block.column(n) for n in others], names=others)
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rest.schema) as stream:
                 stream.write_batch(rest)
-            raw_words = (w.encode() if isinstance(w, str) else w for w in number)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                    pa.array([[w.decode("latin-1").translate(symbols) for w in raw_words]], pa.list_(pa.string())),
+                    pa.array([before > 0]),
+                    pa.array([new], pa.list_(pa.string())),
                     *(
                         pa.array([np.asarray(x, np.int32).tobytes()], pa.binary())
                         for x in (words, ends, chunks.index, chunks.first)
                     ),
                 ],
-                ["rest", "words", "of_chunk", "ends", "chunks", "first"],
+                ["rest", "more", "words", "of_chunk", "ends", "chunks", "first"],
             )
 
     return run
 
 
-def _to_documents(others: list[str]):
+def _to_documents(others: list[str], known_in):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ids_at = known_in.value[1:], None
         for batch in batches:
             for k in range(batch.num_rows):
                 rest = pa.ipc.open_stream(batch.column("rest")[k].as_buffer()).read_next_batch()
@@ -146,11 +220,10 @@ def _to_documents(others: list[str]):
                     np.frombuffer(batch.column(n)[k].as_buffer(), np.int32).astype(np.int64)
                     for n in ("of_chunk", "ends", "chunks", "first")
                 )
-                codes = batch.column("codes")[k].values
-                joined = "".join(codes.to_pylist()).encode("utf-16-le")
-                ids = np.frombuffer(joined, np.uint16).astype(np.int32) - SHIFT
-                lengths = pc.utf8_length(codes).to_numpy().astype(np.int64)
-                ids, at = gather(ids, np.append(0, np.cumsum(lengths)), of_chunk)
+                old_ids, old_at = ids_at if batch.column("more")[k].as_py() else known
+                ids, at = _ids_of(batch.column("codes")[k].values)
+                ids_at = np.append(old_ids, ids), np.append(old_at, old_at[-1] + at[1:])
+                ids, at = gather(*ids_at, of_chunk)
                 ids, at = gather(ids, at[ends], chunks)
                 yield pa.RecordBatch.from_arrays([*rest.columns, int_lists(ids, at[first])], [*others, "ids"])
 
@@ -161,47 +234,30 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """The rows of ``docs`` with ``ids array<int>`` in place of ``text``, without special tokens.
 
     Null and empty texts have no ids. A column of ``docs`` named ``ids`` is
-    replaced. A word's cost grows with the square of its length; words over
-    ``LONG_WORD`` characters are first cut where no token can span.
+    replaced. Ranks must be below ``MOST_RANKS``.
     """
     ranks = read_ranks(ranks_path)
+    if max(ranks.values()) >= MOST_RANKS:
+        raise ValueError(f"ranks from {MOST_RANKS} up are not supported")
     others = [f for f in docs.schema.fields if f.name not in (text, "ids")]
     names = [f.name for f in others]
     binary = ", ".join(f"{n} binary" for n in ("of_chunk", "ends", "chunks", "first"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     table = F.from_json(F.lit(merge_table(ranks)), "array<map<string,string>>")
+    known = docs.sparkSession.sparkContext.broadcast(fold_frequent(docs, text, table, shared))
     words = docs.select(*names, text).mapInArrow(
-        _to_words(text, names, shared), f"rest binary, words array<string>, {binary}"
+        _to_words(text, names, shared, known), f"rest binary, more boolean, words array<string>, {binary}"
     )
     folded = words.withColumn("codes", F.transform("words", lambda w: merged(w, table))).drop("words")
     schema = T.StructType([*others, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return folded.mapInArrow(_to_documents(names), schema)
-
-
-def _pieces(names: list[str], ranks_in):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = sorted(ranks_in.value.items(), key=lambda x: x[1])
-        offsets = np.append(0, np.cumsum([len(t) for t, _ in tokens]))
-        data = np.frombuffer(b"".join(t for t, _ in tokens), np.uint8)
-        for batch in batches:
-            for row in range(0, batch.num_rows, 1000):
-                part = batch.slice(row, 1000)
-                lists = part.column("ids")
-                counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                joined, at = gather(data, offsets, lists.flatten().to_numpy(zero_copy_only=False))
-                at = at[np.append(0, np.cumsum(counts))]
-                out = pa.Array.from_buffers(
-                    pa.large_binary(), len(part), [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(joined)]
-                ).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), out], [*names, "decoded"])
-
-    return run
+    return folded.mapInArrow(_to_documents(names, known), schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with the bytes that its ``ids`` stand for, in column ``decoded`` (null ids: none)."""
-    shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    kept = [f for f in encoded.schema.fields if f.name != "decoded"]
-    schema = T.StructType([*kept, T.StructField("decoded", T.BinaryType())])
-    names = [f.name for f in kept]
-    return encoded.select(*names).mapInArrow(_pieces(names, shared), schema)
+    tokens = [""] * (1 + max(read_ranks(ranks_path).values()))
+    for token, rank in read_ranks(ranks_path).items():
+        tokens[rank] = token.decode("latin-1")  # one character for each byte
+    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
+    joined = F.array_join(F.transform(F.coalesce("ids", F.array().cast("array<int>")), lambda i: F.get(pieces, i)), "")
+    return encoded.withColumn("decoded", F.encode(joined, "ISO-8859-1"))

@@ -101,6 +101,14 @@ def test_components_of_a_chain(spark):
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_merges_of_long_words_match_the_library():
+    path = _ranks("byte_bpe_multi_50k.tiktoken")
+    rng = random.Random(7)
+    words = ["a" * 3000, "x", "日本語" * 300, "".join(rng.choice("etaoinshrdlucmé") for _ in range(5000))]
+    for word in words:
+        assert byte_pairs.merge_long(word.encode(), byte_pairs.read_ranks(path)) == _plain(path).encode_ordinary(word)
+
+
 def test_byte_pairs_match_the_library(docs, empty, texts):
     path = _ranks("byte_bpe_multi_50k.tiktoken")
     plain = _plain(path)
