@@ -280,3 +280,24 @@ SELECT cal.day,
        COALESCE(per_day.units, 0.0) AS units
 FROM cal LEFT JOIN per_day ON cal.day = per_day.day
 """
+
+GRID_MONTH_PANEL_SQL = f"""
+WITH f AS ({MONTHLY_FEATURES_SQL}),
+pairs AS (SELECT DISTINCT shop_id, item_id FROM forecast_grid),
+panel AS (SELECT shop_id, item_id, CAST(m AS INT) AS date_block_num FROM pairs, range(1, 36) r(m))
+SELECT p.shop_id, p.item_id, p.date_block_num,
+       CAST(2013 + (p.date_block_num - 1) // 12 AS INT) AS date_year,
+       CAST((p.date_block_num - 1) % 12 + 1 AS INT) AS date_month,
+       CASE WHEN p.date_block_num < 35 THEN coalesce(f0.item_cnt_month, 0) END AS item_cnt_month,
+       {", ".join(f"coalesce(f{k}.item_cnt_month, 0) AS lag_{k}" for k in (1, 2, 3, 6, 12))},
+       (SELECT arg_max(e.item_price, e.date_block_num) FROM f e
+        WHERE e.shop_id = p.shop_id AND e.item_id = p.item_id AND e.date_block_num < p.date_block_num
+          AND e.item_price IS NOT NULL) AS last_price,
+       i.item_category_id
+FROM panel p
+{" ".join(
+    f"LEFT JOIN f f{k} ON f{k}.shop_id = p.shop_id AND f{k}.item_id = p.item_id AND f{k}.date_block_num = p.date_block_num - {k}"
+    for k in (0, 1, 2, 3, 6, 12)
+)}
+LEFT JOIN ({ITEM_INFO_SQL}) i ON i.item_id = p.item_id
+"""

@@ -36,6 +36,7 @@ from shopcast.plans import features as ft
 from shopcast.plans import incremental as inc
 from shopcast.plans import ingest as ing
 from shopcast.plans import model as mdl
+from shopcast.plans import panel as pnl
 from shopcast.plans.pipeline import ForecastRun, ForecastSettings, evaluate_scored
 from shopcast.session import new_run, output_root
 from shopcast.sources import sinks
@@ -372,6 +373,32 @@ def grid_left_join_scored(grid: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def grid_month_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of the grid in every month up to November 2015, with features known before that month."""
+    t = _tables(spark, tables_dir)
+    features = ft.monthly_features(t.sales, t.products, t.categories)
+    return pnl.grid_month_panel(features, t.grid, _item_info(t.products, t.categories))
+
+
+def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts for November 2015 and, held out, October 2015 per grid ID; each learnt from earlier months only.
+
+    Writes the November forecasts as a submission and October's error as a metrics file.
+    """
+    t = _tables(spark, tables_dir)
+    out = output_root(spark, tables_dir, "next_month_forecast")
+    sinks.write_table(grid_month_panel(spark, tables_dir), os.path.join(out, "panel"), ["date_block_num"])
+    panel = spark.read.parquet(os.path.join(out, "panel"))
+    held_out, coming = (pnl.forecast_month(panel, month) for month in (pnl.NEXT_MONTH - 1, pnl.NEXT_MONTH))
+    per_id = t.grid.select("ID", *pnl.PAIR).join(held_out.union(coming), pnl.PAIR)
+    sinks.write_table(per_id.select("ID", "date_block_num", "forecast", "actual"), os.path.join(out, "forecast"))
+    forecast = spark.read.parquet(os.path.join(out, "forecast"))
+    sinks.write_submission(forecast.where(F.col("date_block_num") == pnl.NEXT_MONTH), os.path.join(out, "submission"), "forecast")
+    error = F.sqrt(F.avg(F.pow(F.col("forecast") - F.col("actual"), 2))).alias("rmse")
+    sinks.write_metrics(forecast.agg(error, F.count("actual").alias("rows")), os.path.join(out, "metrics"))
+    return forecast
+
+
 # ---------------------------------------------------------------- incremental and streaming
 
 # Load time splitting the existing feature table from the new batch in the merge job.

@@ -38,6 +38,7 @@ CASES = {
     "grid_join_scored": X.GRID_JOIN_SCORED_SQL,
     "evaluation_frame": X.EVALUATION_FRAME_SQL,
     "grid_rmse": X.GRID_RMSE_SQL,
+    "grid_month_panel": X.GRID_MONTH_PANEL_SQL,
     "model_inputs": X.MODEL_INPUTS_SQL,
     "incremental_features_merge": X.MONTHLY_FEATURES_SQL,
     "stream_ingest_sales": X.INGEST_SALES_SQL,
