@@ -1,11 +1,10 @@
 """Byte-level BPE encoding and decoding by a rank file.
 
 Spark's higher-order functions fold the ranked merges over the bytes of words
-(matches of the split pattern). The most frequent words of a sample are folded
-first, and only once; each block of documents is then reduced to those words
-that neither these nor the task's earlier blocks hold. The documents' ids are
-put together from their words' ids. The block travels as one row, so no text is
-shuffled.
+(matches of the split pattern) that aren't tokens themselves. Each block of
+documents is reduced to those words that the task's earlier blocks don't hold,
+and the documents' ids are put together from their words' ids. The block travels
+as one row, so no text is shuffled.
 
 A token is written as one character (its rank plus ``SHIFT``), so a word is a
 short string, a pair is a substring of two, and a merge is a string
@@ -18,7 +17,6 @@ from __future__ import annotations
 
 import base64
 import json
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -46,9 +44,7 @@ SHIFT = 256
 BUCKETS = 1 << 16
 LONG_WORD = 64
 MOST_RANKS = 0xD800 - SHIFT  # beyond are no characters
-KNOWN = 200_000
-REMEMBERED = 500_000  # words of a task, about 50 MB
-SAMPLE = 10_000
+REMEMBERED = 1_000_000  # words of a task, about 100 MB
 _NONE = "￿"
 
 
@@ -129,37 +125,6 @@ def _symbols(words: Iterable[str], ranks: dict[bytes, int]) -> list[str]:
     return [w.encode().decode("latin-1").translate(of_byte) for w in words]
 
 
-def _frequent_words(text: str, ranks_in):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(PATTERN).findall
-        for block in blocks(batches, text, BLOCK):
-            chunks = split_chunks(block.column(text))
-            times = np.bincount(chunks.index, minlength=len(chunks.distinct)).tolist()
-            count: Counter[str] = Counter()
-            for chunk, n in zip(chunks.distinct, times, strict=True):
-                for word in find(chunk.decode()):
-                    count[word] += n
-            often = [w for w in count if len(w) <= LONG_WORD]
-            columns = [often, _symbols(often, ranks_in.value), [count[w] for w in often]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, [pa.string(), pa.string(), pa.int64()])), ["word", "symbols", "n"])
-
-    return run
-
-
-def fold_frequent(docs: DataFrame, text: str, table: Column, ranks_in) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
-    """Numbers of up to ``KNOWN`` frequent words, their joined ids, and where each word's begin.
-
-    Which words these are changes the work left for later, not its result, so about ``SAMPLE`` documents tell enough.
-    """
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counted = sample.mapInArrow(_frequent_words(text, ranks_in), "word string, symbols string, n bigint")
-    often = counted.groupBy("word", "symbols").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(KNOWN)
-    found = often.repartition("word").select("word", merged(F.col("symbols"), table).alias("codes")).toArrow()
-    ids, at = _ids_of(found["codes"].combine_chunks())
-    return {w: k for k, w in enumerate(found["word"].to_pylist())}, ids, at
-
-
 def _ids_of(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Joined ids of all words, and where each word's begin."""
     joined = "".join(codes.to_pylist()).encode("utf-16-le")
@@ -167,11 +132,11 @@ def _ids_of(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint16).astype(np.int32) - SHIFT, np.append(0, np.cumsum(lengths))
 
 
-def _to_words(text: str, others: list[str], ranks_in, known_in):
+def _to_words(text: str, others: list[str], ranks_in):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, known = ranks_in.value, known_in.value[0]
+        ranks = ranks_in.value
         find = regex.compile(PATTERN).findall
-        number: dict[str | int, int] = {}  # this task's words, and ids that are known already
+        number: dict[str | int, int] = {}  # this task's words, and ids that need no merges
         for block in blocks(batches, text, BLOCK):
             chunks = split_chunks(block.column(text))
             if len(number) > REMEMBERED:
@@ -180,12 +145,17 @@ def _to_words(text: str, others: list[str], ranks_in, known_in):
             words, ends = [], [0]
             for chunk in chunks.distinct:
                 for word in find(chunk.decode()):
-                    if word in known:
-                        words.append(known[word])
+                    at = number.get(word)
+                    if at is not None:
+                        words.append(at)
+                        continue
+                    raw = word.encode()
+                    if raw in ranks:
+                        words.append(number.setdefault(ranks[raw], len(number)))
                     elif len(word) <= LONG_WORD:
-                        words.append(number.setdefault(word, len(known) + len(number)))
+                        words.append(number.setdefault(word, len(number)))
                     else:
-                        words += [number.setdefault(i, len(known) + len(number)) for i in merge_long(word.encode(), ranks)]
+                        words += [number.setdefault(i, len(number)) for i in merge_long(raw, ranks)]
                 ends.append(len(words))
             new = list(islice(number, before, None))
             symbols = iter(_symbols((w for w in new if isinstance(w, str)), ranks))
@@ -210,9 +180,9 @@ def _to_words(text: str, others: list[str], ranks_in, known_in):
     return run
 
 
-def _to_documents(others: list[str], known_in):
+def _to_documents(others: list[str]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ids_at = known_in.value[1:], None
+        nothing = np.zeros(0, np.int32), np.zeros(1, np.int64)
         for batch in batches:
             for k in range(batch.num_rows):
                 rest = pa.ipc.open_stream(batch.column("rest")[k].as_buffer()).read_next_batch()
@@ -220,7 +190,7 @@ def _to_documents(others: list[str], known_in):
                     np.frombuffer(batch.column(n)[k].as_buffer(), np.int32).astype(np.int64)
                     for n in ("of_chunk", "ends", "chunks", "first")
                 )
-                old_ids, old_at = ids_at if batch.column("more")[k].as_py() else known
+                old_ids, old_at = ids_at if batch.column("more")[k].as_py() else nothing
                 ids, at = _ids_of(batch.column("codes")[k].values)
                 ids_at = np.append(old_ids, ids), np.append(old_at, old_at[-1] + at[1:])
                 ids, at = gather(*ids_at, of_chunk)
@@ -244,13 +214,12 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     binary = ", ".join(f"{n} binary" for n in ("of_chunk", "ends", "chunks", "first"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     table = F.from_json(F.lit(merge_table(ranks)), "array<map<string,string>>")
-    known = docs.sparkSession.sparkContext.broadcast(fold_frequent(docs, text, table, shared))
     words = docs.select(*names, text).mapInArrow(
-        _to_words(text, names, shared, known), f"rest binary, more boolean, words array<string>, {binary}"
+        _to_words(text, names, shared), f"rest binary, more boolean, words array<string>, {binary}"
     )
     folded = words.withColumn("codes", F.transform("words", lambda w: merged(w, table))).drop("words")
     schema = T.StructType([*others, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return folded.mapInArrow(_to_documents(names, known), schema)
+    return folded.mapInArrow(_to_documents(names), schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
