@@ -33,6 +33,7 @@ ISLANDS = 4
 EPOCHS = 3
 POPULATION = 6
 CHILDREN = 40  # of an island in one epoch
+MOST_TASKS = 10_000  # a group's search takes seconds, so a few groups are worth a task
 TEXT_BLOCK = 4 << 20
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -213,7 +214,7 @@ def _pack_groups(pieces: DataFrame, groups: int, capacity: int) -> DataFrame:
             best = F.col("population")[0]
             last = F.last(best).over(ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
             state = state.select("part", "island", "lengths", "population", F.coalesce(F.lag(best).over(ring), last).alias("guest"))
-        state = state.repartition("part", "island").mapInArrow(_epoch(number, capacity), STATE)
+        state = state.repartition(min(groups, MOST_TASKS), "part", "island").mapInArrow(_epoch(number, capacity), STATE)
     chosen = state.groupBy("part").agg(F.min_by(F.col("population")[0], F.struct("sequences", "spread", "island")).alias("packing"))
     told = whole.join(chosen, "part").select("part", "x.row", F.col("x.length").cast("array<int>").alias("length"), "packing")
     schema = "part bigint, row bigint, length bigint, sequence bigint, offset bigint, emptiest boolean"
