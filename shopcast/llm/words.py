@@ -71,6 +71,8 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str, most: int = BLOCK_BYTES
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+        # Workers stay for later tasks, so what a large batch took goes back at once.
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass
