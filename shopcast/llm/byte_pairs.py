@@ -39,12 +39,12 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-BLOCK = 3 << 20
+BLOCK = 2 << 20
 SHIFT = 256
 BUCKETS = 1 << 16
 LONG_WORD = 64
 MOST_RANKS = 0xD800 - SHIFT  # beyond are no characters
-REMEMBERED = 1_000_000  # words of a task, about 100 MB
+REMEMBERED = 500_000  # words of a task, about 80 MB
 _NONE = "￿"
 
 
