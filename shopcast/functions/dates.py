@@ -42,6 +42,11 @@ def month_index(year: str | Column, month: str | Column, base_year: int = BASE_Y
     return ((_col(year) - F.lit(base_year)) * 12 + _col(month)).cast("int")
 
 
+def utc_day(moment: str | Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(moment)) / 86400).cast("int"))
+
+
 def _as_date(value: str | dt.date) -> Column:
     if isinstance(value, dt.date):
         return F.lit(value)

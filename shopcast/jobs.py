@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.functions.dates import date_parts, in_period, month_index, sale_day, text_in_period
+from shopcast.functions.dates import date_parts, in_period, month_index, sale_day, text_in_period, utc_day
 from shopcast.functions.values import clip
 from shopcast.operators.aggregates import sum_by_grid_id as _sum_by_grid_id
 from shopcast.operators.filters import (
@@ -37,11 +37,14 @@ from shopcast.plans import incremental as inc
 from shopcast.plans import ingest as ing
 from shopcast.plans import model as mdl
 from shopcast.plans import panel as pnl
+from shopcast.plans import sales_store as sst
+from shopcast.plans import selection as sel
 from shopcast.plans.pipeline import ForecastRun, ForecastSettings, evaluate_scored
 from shopcast.session import new_run, output_root
 from shopcast.sources import sinks
 from shopcast.sources.schemas import (
     FEATURE_COLUMNS,
+    FEATURE_SCHEMA,
     SPLIT_FEATURE_SCHEMA,
     SPLIT_SALES_SCHEMA,
     TYPED_SALES_SCHEMA,
@@ -405,46 +408,77 @@ def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 MERGE_CUTOFF = "2015-10-15 00:00:00"
 
 
-def incremental_features_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_features_merge(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Feature table of records loaded before the cutoff, then merged with the records loaded since."""
     t = _tables(spark, tables_dir)
     cutoff = F.lit(dt.datetime.fromisoformat(MERGE_CUTOFF).replace(tzinfo=dt.timezone.utc))
-    table = new_run(spark, tables_dir, "incremental_features_merge")
-    inc.merge_batch(t.sales.where(F.col("loaded_at") < cutoff), table, "existing")
-    inc.merge_batch(t.sales.where(F.col("loaded_at") >= cutoff), table, "new")
-    return inc.read_store(spark, table, t.products, t.categories)
+    table = new_run(spark, tables_dir, "incremental_features_merge", run)
+    inc.merge_batch(t.sales.where(F.col("loaded_at") < cutoff), t.products, t.categories, table, "existing")
+    inc.merge_batch(t.sales.where(F.col("loaded_at") >= cutoff), t.products, t.categories, table, "new")
+    return inc.read_store(spark, table)
+
+
+def versioned_feature_table(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The feature table after each month's load, every version kept: one row for each, with what the load changed."""
+    t = _tables(spark, tables_dir)
+    table = new_run(spark, tables_dir, "versioned_feature_table", run)
+    load_month = F.trunc(utc_day("loaded_at"), "month")
+    for row in t.sales.select(load_month.alias("month")).distinct().orderBy("month").collect():
+        start = dt.datetime(row.month.year, row.month.month, 1, tzinfo=dt.timezone.utc)
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        loaded = t.sales.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+        inc.merge_batch(loaded, t.products, t.categories, table, row.month.isoformat())
+    report = inc.version_report(spark, table)
+    return report.select(F.col("load").cast("date").alias("load_month"), "rows", "added", "updated", "units")
+
+
+def compact_sales_store(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Store all deliveries by sale month, merge each month's files, and report every part."""
+    store = new_run(spark, tables_dir, "compact_sales_store", run)
+    sst.deliver(_tables(spark, tables_dir).sales, store)
+    before = sst.part_sizes(spark, store).withColumnRenamed("files", "files_before")
+    sst.compact(spark, store)
+    after = sst.part_sizes(spark, store).select("part", F.col("files").alias("files_after"))
+    return before.join(after, "part").select("part", "rows", "deliveries", "files_before", "files_after")
+
+
+def recover_quarantined_sales(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Records quarantined for a date that is valid in another layout, moved to the typed sales."""
+    store = new_run(spark, tables_dir, "recover_quarantined_sales", run)
+    sst.deliver(_tables(spark, tables_dir).sales, store)
+    return sst.recover_quarantined(spark, store)
 
 
 def _feed(tables_dir: str) -> str:
     return RetailTables.paths(tables_dir)["sales"]
 
 
-def stream_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_sales(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Streaming ingest of the feed: the clean typed table once every record has arrived."""
-    out = new_run(spark, tables_dir, "stream_ingest_sales")
+    out = new_run(spark, tables_dir, "stream_ingest_sales", run)
     sing.ingest_stream(spark, _feed(tables_dir), out)
     return sing.read_clean(spark, out)
 
 
-def stream_split_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_split_sales(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Streaming split of the feed into the train and validation folders."""
-    out = new_run(spark, tables_dir, "stream_split_sales")
+    out = new_run(spark, tables_dir, "stream_split_sales", run)
     ssp.split_stream(spark, _feed(tables_dir), out)
     return ssp.read_split(spark, out)
 
 
-def stream_monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monthly_features(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Monthly features kept current while the feed arrives."""
     t = _tables(spark, tables_dir)
-    out = new_run(spark, tables_dir, "stream_monthly_features")
-    sft.monthly_features_stream(spark, _feed(tables_dir), out)
-    return sft.read_features(spark, out, t.products, t.categories)
+    out = new_run(spark, tables_dir, "stream_monthly_features", run)
+    sft.monthly_features_stream(spark, _feed(tables_dir), out, t.products, t.categories)
+    return sft.read_features(spark, out)
 
 
-def stream_last_value_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_last_value_baseline(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
     """Last-value forecast per grid ID kept current while the feed arrives."""
     t = _tables(spark, tables_dir)
-    out = new_run(spark, tables_dir, "stream_last_value_baseline")
+    out = new_run(spark, tables_dir, "stream_last_value_baseline", run)
     sbl.last_value_stream(spark, _feed(tables_dir), out)
     return sbl.read_forecast(spark, out, t.grid)
 
@@ -488,3 +522,35 @@ def three_way_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     September 2015 over the grid (rmse, rows, matched), with its own folders and markers."""
     out = output_root(spark, tables_dir, "three_way_forecast")
     return ForecastRun(spark, tables_dir, out, ForecastSettings(ranges=THREE_WAY_SPLIT)).run().metrics()
+
+
+# ---------------------------------------------------------------- comparing forecasts
+
+
+def tune_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings chosen on September 2015 and measured once on October 2015; the chosen model is saved."""
+    t = _tables(spark, tables_dir)
+    feats = build_features_three_way(spark, tables_dir)
+    train, val, test = (feats.where(F.col("split") == s).drop("split") for s in ("train", "val", "test"))
+    out = output_root(spark, tables_dir, "tune_forecaster")
+    return sel.tune(train, val, test, t.grid, os.path.join(out, "model"))
+
+
+# Validation months of the backtest: November 2014 to October 2015.
+BACKTEST_MONTHS = range(23, 35)
+
+
+def rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast repeated for each month of the last year, beside the last-value baseline."""
+    t = _tables(spark, tables_dir)
+    table = os.path.join(output_root(spark, tables_dir, "rolling_backtest"), "features")
+    sinks.write_table(ft.monthly_features(t.sales, t.products, t.categories), table)
+    return sel.backtest(spark.read.schema(FEATURE_SCHEMA).parquet(table), t.sales, t.grid, BACKTEST_MONTHS)
+
+
+def forecast_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, forecasts and error of the trained model by shop and by category, over grid rows that sold."""
+    run = _forecast(spark, tables_dir, "train")
+    scored = mdl.predict(mdl.load_model(spark, run.path("model")), run.features("val"), missing_price_as_zero=True)
+    levels = {"shop": "shop_id", "category": "item_category_id"}
+    return sel.error_by_segment(scored, _tables(spark, tables_dir).grid, levels)

@@ -1,13 +1,13 @@
-"""A monthly feature table that newly loaded sales are merged into.
+"""A stored monthly feature table that newly loaded sales are merged into.
 
-The table stores what can be added up: per batch of records, the units, price
-sum and price count of every shop-item-month that the batch touches. A merge
-writes the new batch's totals and leaves all others alone. Reading adds the
-batches up and attaches the item data as it is then, so a category that
-arrives late brings back the units sold before it.
+Every load adds a version (see ``shopcast.sources.versions``) in which only the
+sale months that it touches are written anew; all earlier versions stay
+readable, so a past forecast can be trained again on what was known then.
 
-As batches are told apart by their ids, they can be merged in any order, and
-merging one again changes nothing.
+Beside the feature columns, each row keeps what can be added up (units, price
+sum and price count) and the versions that added and last changed it. Groups
+of unknown items are kept too, out of readers' sight: once an item is known,
+the next load of one of its months brings back the units sold before.
 """
 
 from __future__ import annotations
@@ -19,20 +19,22 @@ from pyspark.sql import types as T
 from shopcast.functions.dates import month_index
 from shopcast.functions.values import clip
 from shopcast.operators.aggregates import monthly_rows
-from shopcast.operators.joins import enrich_monthly, item_info
-from shopcast.sources.batches import read_batches, write_batch
-from shopcast.sources.schemas import FEATURE_COLUMNS
+from shopcast.operators.joins import item_info
+from shopcast.sources.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA
+from shopcast.sources.versions import VersionedTable
 
 GROUP = ("shop_id", "item_id", "date_year", "date_month")
-TOTALS_SCHEMA = T.StructType(
+TOTALS = ("units", "price_sum", "price_n")
+STORED_SCHEMA = T.StructType(
     [
-        T.StructField("shop_id", T.LongType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("date_year", T.IntegerType()),
-        T.StructField("date_month", T.IntegerType()),
+        *FEATURE_SCHEMA.fields,
         T.StructField("units", T.DoubleType()),
         T.StructField("price_sum", T.DoubleType()),
         T.StructField("price_n", T.LongType()),
+        T.StructField("known_item", T.BooleanType()),
+        T.StructField("added_in", T.IntegerType()),
+        T.StructField("changed_in", T.IntegerType()),
+        T.StructField("written_in", T.IntegerType()),
     ]
 )
 
@@ -46,20 +48,74 @@ def batch_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(sales: DataFrame, table_dir: str, batch: str) -> None:
-    """Merge a batch of raw records into the table, in place of an earlier batch of that id."""
-    write_batch(batch_totals(sales), table_dir, batch)
+def merge_batch(sales: DataFrame, products: DataFrame, categories: DataFrame, table_dir: str, load: str) -> None:
+    """Merge a batch of raw records into the table as its next version.
 
+    ``load`` names the batch; one that the table holds already changes
+    nothing. Item ids are unique in ``products``, category ids in
+    ``categories``. The batch is read once, for its totals, which are written
+    first; the months that they touch are few, whatever the size of the batch.
+    """
+    table = VersionedTable(sales.sparkSession, table_dir)
+    history = table.history()
+    if load in {name for _, name in history}:
+        return
+    number = max((n for n, _ in history), default=0) + 1
+    month = month_index("date_year", "date_month")
+    staged = table.stage(batch_totals(sales).withColumn("date_block_num", month), F.lit("batch"))
+    new = table.read_folders(STORED_SCHEMA, staged.get("batch", []))
+    touched = [str(row.date_block_num) for row in new.select("date_block_num").distinct().collect()]
+    if not touched:
+        table.commit(load, {})
+        return
+    new = new.withColumns({"added_in": F.lit(number), "changed_in": F.lit(number)})
+    columns = [*GROUP, *TOTALS, "added_in", "changed_in"]
+    merged = table.read(STORED_SCHEMA, touched).select(*columns).union(new.select(*columns)).groupBy(*GROUP).agg(
+        *[F.sum(c).alias(c) for c in TOTALS], F.min("added_in").alias("added_in"), F.max("changed_in").alias("changed_in")
+    )
+    info = item_info(products, categories).withColumn("known_item", F.lit(True))
+    rows = merged.join(info, "item_id", "left").withColumns(
+        {
+            "date_block_num": month,
+            "item_cnt_month": clip("units"),
+            "item_price": F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")),
+            "known_item": F.coalesce("known_item", F.lit(False)),
+            "written_in": F.lit(number),
+        }
+    )
+    table.commit(load, table.stage(rows.select(*STORED_SCHEMA.names), F.col("date_block_num")))
+
+
+def read_store(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    """The feature table as of a version (default: the newest)."""
+    stored = VersionedTable(spark, table_dir).read(STORED_SCHEMA, version=version)
+    return stored.where("known_item").select(*FEATURE_COLUMNS)
+
+
+def version_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per version: its load, rows, groups that are new, groups that its load changed, and units.
 
-def read_store(spark: SparkSession, table_dir: str, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The feature table of all merged batches."""
-    totals = read_batches(spark, table_dir, TOTALS_SCHEMA).groupBy(*GROUP).agg(
-        F.sum("units").alias("units"), F.sum("price_sum").alias("price_sum"), F.sum("price_n").alias("price_n")
+    Every stored folder is read once, however many versions share it.
+    """
+    table = VersionedTable(spark, table_dir)
+    written: dict[str, int] = {}  # folder: the version that it was written for
+    months: list[tuple[int, str, int | None, int | None]] = []
+    for number, load in table.history():
+        months.append((number, load, None, None))
+        for month, folders in table.parts(number).items():
+            months += [(number, load, int(month), written.setdefault(f, number)) for f in folders]
+    here = F.col("written_in")
+    counts = table.read_folders(STORED_SCHEMA, written).where("known_item").groupBy("date_block_num", "written_in").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("added_in") == here).alias("added"),
+        F.count_if((F.col("added_in") < here) & (F.col("changed_in") == here)).alias("updated"),
+        F.sum("item_cnt_month").alias("units"),
     )
-    monthly = totals.select(
-        *GROUP,
-        month_index("date_year", "date_month").alias("date_block_num"),
-        clip("units").alias("item_cnt_month"),
-        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("item_price"),
+    versions = spark.createDataFrame(months, "version int, load string, date_block_num int, written_in int")
+    own = F.col("version") == here
+    return versions.join(counts, ["date_block_num", "written_in"], "left").groupBy("version", "load").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(own, F.col("added"))), F.lit(0)).alias("added"),
+        F.coalesce(F.sum(F.when(own, F.col("updated"))), F.lit(0)).alias("updated"),
+        F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"),
     )
-    return enrich_monthly(monthly, item_info(products, categories)).select(*FEATURE_COLUMNS)

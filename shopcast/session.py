@@ -79,6 +79,9 @@ def output_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     return os.path.join(shared_dir(spark), "shopcast", FORMAT, f"{name}-{tag}", job)
 
 
-def new_run(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """A folder of its own for one run of a job, for streams and merges that would otherwise add to earlier ones."""
-    return os.path.join(output_root(spark, tables_dir, job), uuid.uuid4().hex)
+def new_run(spark: SparkSession, tables_dir: str, job: str, run: str | None = None) -> str:
+    """The folder of one run of a job that would otherwise add to earlier ones, such as a stream.
+
+    A named run resumes where the run of that name stopped; without a name it is a new one.
+    """
+    return os.path.join(output_root(spark, tables_dir, job), run or uuid.uuid4().hex)

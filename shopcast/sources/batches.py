@@ -17,9 +17,10 @@ from shopcast.sources import storage
 def write_batch(rows: DataFrame, table_dir: str, batch: str) -> None:
     """Make ``rows`` the content of one batch."""
     rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
+    storage.write_text(rows.sparkSession, f"{table_dir}/_complete/{batch}", "")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """The rows of all completed batches; no rows if there is none."""
-    folders = [f for f in storage.folders(spark, table_dir) if storage.exists(spark, f"{f}/_SUCCESS")]
+    folders = [f"{table_dir}/batch={batch}" for batch in storage.files(spark, f"{table_dir}/_complete")]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -7,6 +7,7 @@ touch metadata only; data always moves through Spark readers and writers.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().toString() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
 
 
+def files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isFile()) if fs.exists(p) else []
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)
@@ -45,6 +52,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Add a small file that readers see whole or not at all; an existing one is an error."""
+    folder, name = path.rsplit("/", 1)
+    unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_text(spark, unfinished, text)
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p) or not fs.rename(_fs_and_path(spark, unfinished)[1], p):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     if not exists(spark, path):
         return None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopcast.functions.dates import DAY_FORMAT, sale_day
 from shopcast.sources.schemas import CATEGORIES_SCHEMA, GRID_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
 
 
@@ -34,6 +35,7 @@ def read_csv_table(
     schema: StructType,
     optional: tuple[str, ...] = (),
     null_value: str = "",
+    multi_line: bool = True,
 ) -> DataFrame:
     """CSV with a header, bound to ``schema`` by header name rather than position.
 
@@ -41,12 +43,14 @@ def read_csv_table(
     in another order still lands in the right fields; a value that does not
     cast fails the read. Doubled quotes inside quoted fields are one quote,
     quoted fields may span lines, and spaces around values are kept. Columns
-    named in ``optional`` may be absent and then read as null.
+    named in ``optional`` may be absent and then read as null. Without
+    ``multi_line``, for tables whose values hold no line breaks, several tasks
+    share a large file.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("nullValue", null_value)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
@@ -80,18 +84,33 @@ class RetailTables:
             "grid": os.path.join(folder, "forecast_grid.parquet"),
         }
 
+    @staticmethod
+    def csv_paths(folder: str, files: dict[str, str] | None = None) -> dict[str, str]:
+        return {k: os.path.join(folder, v) for k, v in {**CSV_FILES, **(files or {})}.items()}
+
     @classmethod
     def load_csv(
-        cls, spark: SparkSession, folder: str, files: dict[str, str] | None = None, null_value: str = ""
+        cls,
+        spark: SparkSession,
+        folder: str,
+        files: dict[str, str] | None = None,
+        null_value: str = "",
+        day_format: str = DAY_FORMAT,
     ) -> "RetailTables":
         """The four tables from CSV files with headers (names as in ``CSV_FILES`` by default).
 
-        A sales file without ``loaded_at`` or ``date_block_num`` reads them as null.
+        A sales file without ``loaded_at`` or ``date_block_num`` reads them as
+        null. Sales dates written in another ``day_format``, such as
+        ``dd.MM.yyyy``, become the feed's own; those that don't fit it, null.
         """
-        names = {**CSV_FILES, **(files or {})}
-        p = {k: os.path.join(folder, v) for k, v in names.items()}
+        p = cls.csv_paths(folder, files)
+        sales = read_csv_table(
+            spark, p["sales"], SALES_SCHEMA, ("loaded_at", "date_block_num"), null_value, multi_line=False
+        )
+        if day_format != DAY_FORMAT:
+            sales = sales.withColumn("date", F.date_format(sale_day("date", day_format), DAY_FORMAT))
         return cls(
-            sales=read_csv_table(spark, p["sales"], SALES_SCHEMA, ("loaded_at", "date_block_num"), null_value),
+            sales=sales,
             products=read_csv_table(spark, p["products"], PRODUCTS_SCHEMA, null_value=null_value),
             categories=read_csv_table(spark, p["categories"], CATEGORIES_SCHEMA, null_value=null_value),
             grid=read_csv_table(spark, p["grid"], GRID_SCHEMA, null_value=null_value),

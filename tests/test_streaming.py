@@ -77,10 +77,10 @@ def test_split_stream_with_restart(spark, tables, cuts, scratch):
 def test_feature_stream_with_late_rows(spark, tables, cuts, scratch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     _land(spark, tables, cuts, landing, range(0, 2))
-    sft.monthly_features_stream(spark, landing, out, max_files_per_trigger=1)
+    sft.monthly_features_stream(spark, landing, out, tables.products, tables.categories, max_files_per_trigger=1)
     _land(spark, tables, cuts, landing, range(2, PARTS))
-    sft.monthly_features_stream(spark, landing, out, max_files_per_trigger=1)
-    got = sft.read_features(spark, out, tables.products, tables.categories)
+    sft.monthly_features_stream(spark, landing, out, tables.products, tables.categories, max_files_per_trigger=1)
+    got = sft.read_features(spark, out)
     want = ft.monthly_features(tables.sales, tables.products, tables.categories)
     g = {(r[0], r[1], r[2]): tuple(r)[3:] for r in got.collect()}
     w = {(r[0], r[1], r[2]): tuple(r)[3:] for r in want.collect()}
@@ -118,13 +118,13 @@ def test_replayed_batches_write_nothing_twice(spark, tables, cuts, scratch):
     _land(spark, tables, cuts, landing, range(0, PARTS))
     ing_out, feat_out = os.path.join(scratch, "ingest"), os.path.join(scratch, "features")
     sing.ingest_stream(spark, landing, ing_out, max_files_per_trigger=1)
-    sft.monthly_features_stream(spark, landing, feat_out, max_files_per_trigger=1)
+    sft.monthly_features_stream(spark, landing, feat_out, tables.products, tables.categories, max_files_per_trigger=1)
     clean_before = _multiset(sing.read_clean(spark, ing_out))
-    feats_before = _multiset(sft.read_features(spark, feat_out, tables.products, tables.categories))
+    feats_before = _multiset(sft.read_features(spark, feat_out))
     assert _drop_last_commit(os.path.join(ing_out, "_checkpoint")) == PARTS - 1
     assert _drop_last_commit(os.path.join(feat_out, "_checkpoint")) == PARTS - 1
     sing.ingest_stream(spark, landing, ing_out, max_files_per_trigger=1)
-    sft.monthly_features_stream(spark, landing, feat_out, max_files_per_trigger=1)
+    sft.monthly_features_stream(spark, landing, feat_out, tables.products, tables.categories, max_files_per_trigger=1)
     assert _multiset(sing.read_clean(spark, ing_out)) == clean_before
-    assert _multiset(sft.read_features(spark, feat_out, tables.products, tables.categories)) == feats_before
+    assert _multiset(sft.read_features(spark, feat_out)) == feats_before
     assert os.path.exists(os.path.join(ing_out, "_checkpoint", "commits", str(PARTS - 1)))
