@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from shopcast.sources import storage
 
-SPLITS_PER_FILE = 8
+SPLITS_PER_FILE = 64
 Parts = dict[str, list[str]]
 _NAME = re.compile(r"(\d{8})-([\w.-]+)$")
 
