@@ -7,10 +7,12 @@ from collections import Counter
 
 import pytest
 
+from shopcast import jobs
 from shopcast.plans import sales_store as store
 from shopcast.plans.ingest import quarantined_sales, typed_sales
 from shopcast.sources import storage
-from shopcast.sources.schemas import SALES_SCHEMA
+from shopcast.sources.schemas import CATEGORIES_SCHEMA, GRID_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
+from shopcast.sources.tables import RetailTables
 
 # Made-up records: (date text, shop, units, day loaded)
 RECORDS = [
@@ -84,3 +86,31 @@ def test_an_empty_store(spark, sales, scratch):
     store.compact(spark, scratch)
     assert store.part_sizes(spark, scratch).count() == 0
     assert store.recover_quarantined(spark, scratch).count() == 0
+
+
+def test_a_small_delivery_from_many_input_splits_is_one_file_per_month(spark, scratch):
+    # Made-up records of one day.
+    loaded = dt.datetime(2015, 10, 2, 3, tzinfo=dt.timezone.utc)
+    rows = [("2015-10-01", 0, shop, 5, 1.0, 1.0, loaded) for shop in range(200)]
+    store.deliver(spark.createDataFrame(rows, SALES_SCHEMA).repartition(20), scratch)
+    assert [(r.part, r.rows, r.files) for r in store.part_sizes(spark, scratch).collect()] == [("2015-10", 200, 1)]
+
+
+def test_each_monthly_load_reads_its_own_records_only(spark, scratch, monkeypatch):
+    # Made-up records loaded in three months; the other tables are not needed.
+    rows = [
+        ("2015-07-01", 0, 1, 5, 1.0, 1.0, dt.datetime(2015, month, day, tzinfo=dt.timezone.utc))
+        for month in (8, 9, 10) for day in (1, 28)
+    ]
+    paths = RetailTables.paths(scratch)
+    spark.createDataFrame(rows, SALES_SCHEMA).write.parquet(paths["sales"])
+    for table, schema in (("products", PRODUCTS_SCHEMA), ("categories", CATEGORIES_SCHEMA), ("grid", GRID_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(paths[table])
+    loads = {}
+    monkeypatch.setattr(
+        jobs.inc, "merge_batch", lambda sales, *rest: loads.update({rest[-1]: (sales.count(), set(sales.inputFiles()))})
+    )
+    jobs.versioned_feature_table(spark, scratch)
+    assert {load: count for load, (count, _) in loads.items()} == {"2015-08-01": 2, "2015-09-01": 2, "2015-10-01": 2}
+    files = [found for _, found in loads.values()]
+    assert len(set.union(*files)) == sum(map(len, files))
