@@ -1,7 +1,7 @@
 """shopcast: monthly retail demand forecasting on Spark.
 
 The package turns a raw daily sales feed, a product master and a forecast grid
-into monthly shop-item features, trains boosted regression trees with MLlib,
+into monthly shop-item features, trains boosted regression trees,
 scores a last-value baseline and measures forecast error over the grid. Every
 step is a DataFrame plan, so the same code runs on a laptop and on a cluster.
 

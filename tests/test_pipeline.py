@@ -45,12 +45,12 @@ def test_merge_is_idempotent_and_exact(spark, odd_dir, scratch):
     t = RetailTables.load(spark, odd_dir)
     cutoff = dt.datetime(2015, 10, 15, tzinfo=dt.timezone.utc)
     table = os.path.join(scratch, "store")
-    inc.merge_batch(t.sales.where(F.col("loaded_at") < F.lit(cutoff)), table, "existing")
+    inc.merge_batch(t.sales.where(F.col("loaded_at") < F.lit(cutoff)), t.products, t.categories, table, "existing")
     new = t.sales.where(F.col("loaded_at") >= F.lit(cutoff))
-    inc.merge_batch(new, table, "new")
-    once = _rows(inc.read_store(spark, table, t.products, t.categories))
-    inc.merge_batch(new, table, "new")
-    assert _rows(inc.read_store(spark, table, t.products, t.categories)) == once
+    inc.merge_batch(new, t.products, t.categories, table, "new")
+    once = _rows(inc.read_store(spark, table))
+    inc.merge_batch(new, t.products, t.categories, table, "new")
+    assert _rows(inc.read_store(spark, table)) == once
     want = ft.monthly_features(t.sales, t.products, t.categories)
     got = {(r[0], r[1], r[2]): r for r in once}
     exp = {(r[0], r[1], r[2]): tuple(r) for r in want.collect()}
