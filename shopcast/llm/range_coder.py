@@ -26,7 +26,10 @@ MAGIC = b"TIDS0001"
 LANE_STEPS = 512
 MOST_LANES = 8192
 _CONTEXT_BITS = 18
-_SURE = 8  # confidence levels
+_SURE_BITS = 3
+_SURE = 1 << _SURE_BITS  # confidence levels
+# The next level after a miss (first half) and after a hit, by the level before.
+_NEXT_LEVEL = np.append(np.arange(_SURE) >> 1, np.minimum(np.arange(_SURE) + 1, _SURE - 1))
 _U = np.uint64
 _TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
 
@@ -34,9 +37,8 @@ _TOP, _BOTTOM = _U(1 << 48), _U(1 << 32)
 class _Model:
     def __init__(self, alphabet: int, lanes: int):
         self.counts = np.ones(alphabet, np.int64)
-        self.next = np.zeros(alphabet, np.int64)
-        self.after = [np.zeros(alphabet, np.int64), np.zeros(1 << _CONTEXT_BITS, np.int64)]
-        self.sure = [np.zeros(alphabet, np.int64), np.zeros(1 << _CONTEXT_BITS, np.int64)]
+        # By order and context: the id last seen there, and in the lowest bits how sure it is.
+        self.seen = [np.zeros(alphabet, np.int64), np.zeros(1 << _CONTEXT_BITS, np.int64)]
         self.mixed = np.ones((_SURE * _SURE, 3), np.int64)
         self.last = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
         self.waiting: list[np.ndarray] = []
@@ -45,16 +47,24 @@ class _Model:
 
     def _sum(self) -> None:
         self.below = np.append(0, np.cumsum(self.counts))
+        self.id_at: np.ndarray | None = None
+
+    def ids_at(self, value: np.ndarray) -> np.ndarray:
+        """The ids whose order-0 ranges hold these values."""
+        if self.id_at is None:
+            self.id_at = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
+        return self.id_at.take(value, mode="clip")
 
     def predict(self) -> None:
         """Each lane's two predicted ids and the shares (of 4096) of the three cases."""
         newer, older = self.last
         self.slots = newer, (newer * 40503 + older * 30011) & ((1 << _CONTEXT_BITS) - 1)
-        self.guess = [after[slot] for after, slot in zip(self.after, self.slots, strict=True)]
-        self.state = self.sure[1][self.slots[1]] * _SURE + self.sure[0][self.slots[0]]
+        held = [seen.take(slot) for seen, slot in zip(self.seen, self.slots, strict=True)]
+        self.guess = [h >> _SURE_BITS for h in held]
+        self.level = [h & (_SURE - 1) for h in held]
+        self.state = self.level[1] * _SURE + self.level[0]
         part = self.mixed[:, :2] * 4030 // self.mixed.sum(axis=1, keepdims=True) + 1
-        ends = np.cumsum(part, axis=1)[self.state]
-        self.ends = ends[:, 0], ends[:, 1]
+        self.ends = part[:, 0].take(self.state), part.sum(axis=1).take(self.state)
 
     def case_of(self, ids: np.ndarray) -> np.ndarray:
         """0: order 2 is right, 1: order 1 is, 2: neither."""
@@ -62,10 +72,9 @@ class _Model:
 
     def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
         self.mixed += np.bincount(self.state * 3 + case, minlength=self.mixed.size).reshape(-1, 3)
-        for after, sure, slot, guess in zip(self.after, self.sure, self.slots, self.guess, strict=True):
-            before = sure[slot]
-            sure[slot] = np.where(ids == guess, np.minimum(before + 1, _SURE - 1), before >> 1)
-            after[slot] = ids
+        packed = ids << _SURE_BITS
+        for seen, slot, guess, level in zip(self.seen, self.slots, self.guess, self.level, strict=True):
+            seen[slot] = packed | _NEXT_LEVEL.take((ids == guess) * _SURE + level)
         self.last = [ids, self.last[0]]
         self.waiting.append(ids)
         self.steps += 1
@@ -163,7 +172,7 @@ def decompress(block: bytes) -> np.ndarray:
         rare = np.flatnonzero(case == 2)
         unit = span[rare] // _U(model.below[-1])
         value = np.minimum(((code[rare] - low[rare]) // unit).astype(np.int64), model.below[-1] - 1)
-        found = np.searchsorted(model.below, value, "right") - 1
+        found = model.ids_at(value)
         now[rare] = found
         low[rare] += unit * model.below[found].astype(_U)
         span[rare] = unit * (model.below[found + 1] - model.below[found]).astype(_U)
