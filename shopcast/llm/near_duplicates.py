@@ -89,16 +89,14 @@ def _signatures(doc_id: str, text: str):
             whole = [W.stretch_hashes(x, found.first[:-1], found.first[1:]) for x in (hashes, W.mix(hashes))]
             row, grams, _ = distinct_shingles(*shingles(found))
             kept = registers(row, grams, np.ones(len(row)), block.num_rows)
-            bands = [
-                W.stretch_hashes(kept.ravel(), at, at + BAND_ROWS)
-                for at in (np.arange(block.num_rows) * _REGISTERS + b * BAND_ROWS for b in range(BANDS))
-            ]
+            at = np.arange(block.num_rows * BANDS) * BAND_ROWS
+            bands = W.stretch_hashes(kept.ravel(), at, at + BAND_ROWS)
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column(doc_id),
                     *(pa.array(x.view(np.int64)) for x in whole),
                     pa.array(np.diff(found.first)),
-                    pa.FixedSizeListArray.from_arrays(pa.array(np.stack(bands, 1).ravel().view(np.int64)), BANDS).cast(
+                    pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64)), BANDS).cast(
                         pa.list_(pa.int64())
                     ),
                 ],

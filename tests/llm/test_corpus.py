@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shopcast.llm import byte_pairs, neighbours, token_counts
+from shopcast.llm import byte_pairs, near_duplicates, neighbours, token_counts
 from shopcast.llm.components import connected_components
 from shopcast.llm.fingerprints import add_fingerprint, likeness
 from shopcast.llm.mixing import mix_sources, mixed_documents
@@ -229,3 +231,14 @@ def test_classifier_on_held_out_labels(spark, mid_dir, docs, empty):
     kept = held["quality"].iloc[:, 0] >= KEEP
     assert kept[good].mean() > 0.97 and kept[held["quality"].iloc[:, 1] == 0].mean() < 0.15
     assert score_quality(docs).count() == 13 and score_quality(empty).count() == 0
+
+
+def test_signing_a_large_batch_takes_little_memory():
+    texts = [" ".join(f"word{(i * 37 + j * j) % 5000}" for j in range(300)) for i in range(800)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(800)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in near_duplicates._signatures("id", "text")([batch])) == 800
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
