@@ -1,16 +1,13 @@
 """Byte-level BPE encoding and decoding by a rank file.
 
-Spark's higher-order functions fold the ranked merges over the bytes of words
-(matches of the split pattern) that aren't tokens themselves. Each block of
-documents is reduced to those words that the task's earlier blocks don't hold,
-and the documents' ids are put together from their words' ids. The block travels
-as one row, so no text is shuffled.
-
-A token is written as one character (its rank plus ``SHIFT``), so a word is a
-short string, a pair is a substring of two, and a merge is a string
-replacement. The merge table is a literal: a list of small maps, found by the
-pair's hash. That fold takes the square of a word's length, so the merges of a
-word of over ``LONG_WORD`` characters are taken from a heap instead.
+A word is a match of the split pattern. Its bytes are tokens at first; then, at
+each step, the adjacent pair that forms the token of the lowest rank becomes that
+token. A step is taken for all words of one length at once, which are the rows of
+a matrix of tokens. It shortens each of them by one, so that they join the next
+shorter words for the next step.
+
+That takes the square of a word's length, so the merges of a word of over
+``LONG_WORD`` bytes are taken from a heap instead.
 """
 
 from __future__ import annotations
@@ -20,18 +17,16 @@ import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopcast.llm.chunks import gather, int_lists, split_chunks
+from shopcast.llm.chunk_coder import ChunkCoder
+from shopcast.llm.chunks import int_lists
 from shopcast.llm.words import blocks
 
 # The split pattern of the rank files, with white space as Unicode defines it.
@@ -40,58 +35,74 @@ PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 BLOCK = 2 << 20
-SHIFT = 256
-BUCKETS = 1 << 16
 LONG_WORD = 64
-MOST_RANKS = 0xD800 - SHIFT  # beyond are no characters
-REMEMBERED = 500_000  # words of a task, about 80 MB
-_NONE = "￿"
+_NONE = np.iinfo(np.int32).max  # no token
 
 
-@lru_cache(maxsize=4)
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ranks of a rank file (a token in base64 and its rank on each line)."""
-    with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-
-
-def merge_table(ranks: dict[bytes, int]) -> str:
-    """JSON of the merge table: for each hash bucket, pairs of tokens and the token they form."""
-    table: list[dict[str, str]] = [{} for _ in range(BUCKETS)]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                pair = chr(left + SHIFT) + chr(right + SHIFT)
-                table[xxhash.xxh64_intdigest(pair.encode(), seed=42) % BUCKETS][pair] = chr(rank + SHIFT)
-    return json.dumps(table, ensure_ascii=False, separators=(",", ":"))
-
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
+    """Token bytes and ranks of a rank file's lines (a token in base64 and its rank on each)."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
-def merged(word: Column, table: Column) -> Column:
-    """Fold the merges over a word: at each step, the adjacent pair of the lowest rank becomes one token."""
 
-    def token_of(pair: Column) -> Column:
-        bucket = F.pmod(F.xxhash64(pair), F.lit(BUCKETS)).cast("int")
-        return F.coalesce(F.element_at(F.get(table, bucket), pair), F.lit(_NONE))
-
-    def state(symbols: Column, done: Column) -> Column:
-        return F.struct(symbols.alias("s"), done.alias("done"))
+def _read(path: str) -> bytes:
+    with open(path, "rb") as f:
+        return f.read()
 
-    def step(now: Column, _: Column) -> Column:
-        at = F.sequence(F.lit(1), F.length(now["s"]) - 1)
-        best = F.array_min(
-            F.transform(at, lambda i: F.struct(token_of(F.substring(now["s"], i, F.lit(2))).alias("t"), i.alias("i")))
-        )
-        applied = F.transform(
-            F.array(best),
-            lambda b: F.when(b["t"] == _NONE, state(now["s"], F.lit(True))).otherwise(
-                state(F.replace(now["s"], F.substring(now["s"], b["i"], F.lit(2)), b["t"]), F.lit(False))
-            ),
-        )
-        return F.when(now["done"] | (F.length(now["s"]) < 2), now).otherwise(F.get(applied, F.lit(0)))
 
-    rounds = F.sequence(F.lit(1), F.greatest(F.length(word) - 1, F.lit(1)))
-    return F.aggregate(rounds, state(word, F.lit(False)), step, lambda end: end["s"])
+@lru_cache(maxsize=4)
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and ranks of a rank file."""
+    return parse_ranks(_read(path))
+
+
+class Merges:
+    """The token that each pair of tokens forms."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self._size = 1 + max(ranks.values())
+        formed = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    formed[left * self._size + right] = rank
+        self._pairs = np.array([*sorted(formed), self._size**2])
+        self._tokens = np.array([*(formed[p] for p in self._pairs[:-1].tolist()), _NONE], np.int32)
+
+    def token_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left.astype(np.int64) * self._size + right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._tokens[at], _NONE)
+
+    def merge(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of the words, as the positions of some words and a matrix with a row of ids for each, until all are done."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        data = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
+        width = sizes.max(initial=1)
+        word, ids, pairs = np.zeros(0, np.int64), np.zeros((0, width), np.int32), np.zeros((0, width - 1), np.int32)
+        for width in range(width, 0, -1):
+            new = np.flatnonzero(sizes == width)
+            new_ids = data[starts[new, None] + np.arange(width)]
+            word, ids = np.append(word, new), np.concatenate([ids, new_ids])
+            if width == 1:
+                break
+            pairs = np.concatenate([pairs, self.token_of(new_ids[:, :-1], new_ids[:, 1:])])
+            at = pairs.argmin(axis=1)
+            token = pairs[np.arange(len(at)), at]
+            last = token == _NONE
+            yield word[last], ids[last]
+            word, ids, pairs, at, token = (x[~last] for x in (word, ids, pairs, at, token))
+            row = np.arange(len(word))
+            ids[row, at] = token
+            ids = ids[np.arange(width) != at[:, None] + 1].reshape(len(row), width - 1)
+            pairs = pairs[np.arange(width - 1) != at[:, None]].reshape(len(row), width - 2)
+            row, k = np.flatnonzero(at > 0), at[at > 0]
+            pairs[row, k - 1] = self.token_of(ids[row, k - 1], ids[row, k])
+            row, k = np.flatnonzero(at < width - 2), at[at < width - 2]
+            pairs[row, k] = self.token_of(ids[row, k], ids[row, k + 1])
+        yield word, ids
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -119,107 +130,51 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def _symbols(words: Iterable[str], ranks: dict[bytes, int]) -> list[str]:
-    """The words as strings of one character for each byte."""
-    of_byte = {b: chr(ranks[bytes([b])] + SHIFT) for b in range(256)}
-    return [w.encode().decode("latin-1").translate(of_byte) for w in words]
-
-
-def _ids_of(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Joined ids of all words, and where each word's begin."""
-    joined = "".join(codes.to_pylist()).encode("utf-16-le")
-    lengths = pc.utf8_length(codes).to_numpy(zero_copy_only=False).astype(np.int64)
-    return np.frombuffer(joined, np.uint16).astype(np.int32) - SHIFT, np.append(0, np.cumsum(lengths))
-
-
-def _to_words(text: str, others: list[str], ranks_in):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = ranks_in.value
-        find = regex.compile(PATTERN).findall
-        number: dict[str | int, int] = {}  # this task's words, and ids that need no merges
-        for block in blocks(batches, text, BLOCK):
-            chunks = split_chunks(block.column(text))
-            if len(number) > REMEMBERED:
-                number.clear()
-            before = len(number)
-            words, ends = [], [0]
-            for chunk in chunks.distinct:
-                for word in find(chunk.decode()):
-                    at = number.get(word)
-                    if at is not None:
-                        words.append(at)
-                        continue
-                    raw = word.encode()
-                    if raw in ranks:
-                        words.append(number.setdefault(ranks[raw], len(number)))
-                    elif len(word) <= LONG_WORD:
-                        words.append(number.setdefault(word, len(number)))
-                    else:
-                        words += [number.setdefault(i, len(number)) for i in merge_long(raw, ranks)]
-                ends.append(len(words))
-            new = list(islice(number, before, None))
-            symbols = iter(_symbols((w for w in new if isinstance(w, str)), ranks))
-            new = [next(symbols) if isinstance(w, str) else chr(w + SHIFT) for w in new]
-            rest = pa.RecordBatch.from_arrays([block.column(n) for n in others], names=others)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rest.schema) as stream:
-                stream.write_batch(rest)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                    pa.array([before > 0]),
-                    pa.array([new], pa.list_(pa.string())),
-                    *(
-                        pa.array([np.asarray(x, np.int32).tobytes()], pa.binary())
-                        for x in (words, ends, chunks.index, chunks.first)
-                    ),
-                ],
-                ["rest", "more", "words", "of_chunk", "ends", "chunks", "first"],
-            )
-
-    return run
-
-
-def _to_documents(others: list[str]):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        for batch in batches:
-            for k in range(batch.num_rows):
-                rest = pa.ipc.open_stream(batch.column("rest")[k].as_buffer()).read_next_batch()
-                of_chunk, ends, chunks, first = (
-                    np.frombuffer(batch.column(n)[k].as_buffer(), np.int32).astype(np.int64)
-                    for n in ("of_chunk", "ends", "chunks", "first")
-                )
-                old_ids, old_at = ids_at if batch.column("more")[k].as_py() else nothing
-                ids, at = _ids_of(batch.column("codes")[k].values)
-                ids_at = np.append(old_ids, ids), np.append(old_at, old_at[-1] + at[1:])
-                ids, at = gather(*ids_at, of_chunk)
-                ids, at = gather(ids, at[ends], chunks)
-                yield pa.RecordBatch.from_arrays([*rest.columns, int_lists(ids, at[first])], [*others, "ids"])
-
-    return run
+@lru_cache(maxsize=2)
+def pair_coder(rank_lines: bytes) -> ChunkCoder:
+    """The coder of a rank file's lines; a Python worker keeps it for its next tasks."""
+    ranks = parse_ranks(rank_lines)
+    merges = Merges(ranks)
+    find = regex.compile(PATTERN).findall
+
+    def code(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [find(c) for c in chunks]
+        words = [w.encode() for f in found for w in f]
+        whole = np.fromiter((ranks.get(w, -1) for w in words), np.int32, len(words))
+        long = np.fromiter((len(w) > LONG_WORD for w in words), bool, len(words))
+        tokens, others = np.flatnonzero(whole >= 0), np.flatnonzero((whole < 0) & ~long)
+        done = [(tokens, whole[tokens, None])]
+        done += [(others[at], ids) for at, ids in merges.merge([words[i] for i in others])]
+        done += [(np.array([i]), np.array([merge_long(words[i], ranks)])) for i in np.flatnonzero((whole < 0) & long)]
+        ends = np.zeros(len(words) + 1, np.int64)
+        for at, ids in done:
+            ends[at + 1] = ids.shape[1]
+        ends = np.cumsum(ends)
+        joined = np.empty(ends[-1], np.int32)
+        for at, ids in done:
+            joined[ends[at, None] + np.arange(ids.shape[1])] = ids
+        return joined, np.diff(ends[np.cumsum([0, *map(len, found)])])
+
+    return ChunkCoder(code)
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """The rows of ``docs`` with ``ids array<int>`` in place of ``text``, without special tokens.
 
-    Null and empty texts have no ids. A column of ``docs`` named ``ids`` is
-    replaced. Ranks must be below ``MOST_RANKS``.
+    Null and empty texts have no ids. A column of ``docs`` named ``ids`` is replaced.
     """
-    ranks = read_ranks(ranks_path)
-    if max(ranks.values()) >= MOST_RANKS:
-        raise ValueError(f"ranks from {MOST_RANKS} up are not supported")
     others = [f for f in docs.schema.fields if f.name not in (text, "ids")]
     names = [f.name for f in others]
-    binary = ", ".join(f"{n} binary" for n in ("of_chunk", "ends", "chunks", "first"))
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    table = F.from_json(F.lit(merge_table(ranks)), "array<map<string,string>>")
-    words = docs.select(*names, text).mapInArrow(
-        _to_words(text, names, shared), f"rest binary, more boolean, words array<string>, {binary}"
-    )
-    folded = words.withColumn("codes", F.transform("words", lambda w: merged(w, table))).drop("words")
+    rank_lines = docs.sparkSession.sparkContext.broadcast(_read(ranks_path))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = pair_coder(rank_lines.value)
+        for block in blocks(batches, text, BLOCK):
+            ids = int_lists(*coder.encode(block.column(text)))
+            yield pa.RecordBatch.from_arrays([*(block.column(n) for n in names), ids], [*names, "ids"])
+
     schema = T.StructType([*others, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return folded.mapInArrow(_to_documents(names), schema)
+    return docs.select(*names, text).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

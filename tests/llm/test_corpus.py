@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -111,6 +112,26 @@ def test_merges_of_long_words_match_the_library():
         assert byte_pairs.merge_long(word.encode(), byte_pairs.read_ranks(path)) == _plain(path).encode_ordinary(word)
 
 
+def test_merges_of_many_words_match_the_library():
+    path = _ranks("byte_bpe_multi_50k.tiktoken")
+    ranks, plain, rng = byte_pairs.read_ranks(path), _plain(path), random.Random(8)
+    words = ["".join(rng.choice("etaoinshrdlucmé日") for _ in range(rng.randint(1, 21))) for _ in range(2000)]
+    words = [w for w in words if w.encode() not in ranks]
+    got = {i: row for at, ids in byte_pairs.Merges(ranks).merge([w.encode() for w in words]) for i, row in zip(at, ids.tolist())}
+    assert [got[i] for i in range(len(words))] == [plain.encode_ordinary(w) for w in words]
+
+
+def test_byte_pairs_take_one_pass_and_any_rank(docs, scratch):
+    ranks = {**{bytes([b]): b for b in range(256)}, b"on": 60_000, b"one": 70_000}
+    path = os.path.join(scratch, "ranks")
+    with open(path, "wb") as f:
+        f.writelines(base64.b64encode(token) + b" %d\n" % rank for token, rank in ranks.items())
+    coded = byte_pairs.encode(docs, path)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "transform(" not in plan  # no table of merges travels with the tasks
+    assert [r.ids for r in coded.where("doc_id = 3").collect()] == [[70_000]]
+
+
 def test_byte_pairs_match_the_library(docs, empty, texts):
     path = _ranks("byte_bpe_multi_50k.tiktoken")
     plain = _plain(path)
