@@ -14,7 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shopcast.llm import byte_pairs, near_duplicates, neighbours, token_counts
+from shopcast.llm import byte_pairs, components, near_duplicates, neighbours, token_counts
 from shopcast.llm.components import connected_components
 from shopcast.llm.fingerprints import add_fingerprint, likeness
 from shopcast.llm.mixing import mix_sources, mixed_documents
@@ -104,6 +104,24 @@ def test_components_of_a_chain(spark):
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_components_of_random_links(spark):
+    rng = random.Random(5)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] * 2 + [(7, 7)]
+    expected = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in expected:
+        for x, y in links:
+            if x != y:
+                expected[x] = expected[y] = min(expected[x], expected[y])
+    rows = connected_components(spark.createDataFrame(links, "x long, y long")).collect()
+    assert sorted((r.id, r.component) for r in rows) == sorted(expected.items())
+
+
+def test_a_step_to_components_shuffles_only_the_edges_and_their_minima(spark):
+    edges = spark.createDataFrame([(2, 1), (3, 2)], "x long, y long")
+    for step in (components._to_smallest, components._from_greatest):
+        assert step(edges)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_merges_of_long_words_match_the_library():
     path = _ranks("byte_bpe_multi_50k.tiktoken")
     rng = random.Random(7)
